@@ -27,9 +27,10 @@ def cumulative_counts(vc: DataFrame, by: list[str], value: str, buckets: int = D
     ``vc`` holds one row per distinct ``(by..., value)`` with a count ``c``.
     """
     span = vc.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")).cast("double")
+    # Doubles, so that spans of 64-bit keys cannot overflow.
+    width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
     bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("_lo")).cast("double") / width * buckets),
+        F.least(F.floor((F.col(value).cast("double") - F.col("_lo").cast("double")) / width * buckets),
                 F.lit(buckets - 1))).cast("int")
     tagged = vc.join(span, by).withColumn("_b", bucket).drop("_lo", "_hi")
     totals = tagged.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
