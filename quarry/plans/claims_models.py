@@ -9,6 +9,7 @@ are reproducible whatever the partitioning.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,11 @@ def claims_prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(cl.KEY, "split", "label", "features")
 
 
+def claims_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared model features of both tables as plain arrays: ID, split, label, features."""
+    return claims_prepare_features(spark, data_dir).withColumn("features", vector_to_array("features"))
+
+
 def _gbt(seed: int, rounds: int) -> GBTClassifier:
     return GBTClassifier(labelCol="label", featuresCol="features", lossType="logistic", maxIter=rounds,
                          stepSize=0.01, maxDepth=10, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed)

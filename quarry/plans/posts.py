@@ -148,7 +148,7 @@ def posts_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_lines(spark, data_dir).join(listed, "file_name", "left_semi").select("line_id", "file_name", "value")
 
 
-def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed files without lines ("missing") and files with lines that are not listed ("unlisted")."""
     listed = read_table(spark, data_dir, "post_manifest").select("file_name").distinct()
     delivered = post_lines(spark, data_dir).select("file_name").distinct()

@@ -156,7 +156,7 @@ def fit_kmeans_runs(spark: SparkSession, points: DataFrame, k: int = K, runs: in
         points.unpersist()
 
 
-def kmeans_all_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+def station_kmeans_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Final centers of every run with cluster sizes, run cost and log2 cost summaries."""
     points = station_vectors(spark, data_dir)
     centers, moved, _ = fit_kmeans_runs(spark, points, **params)
@@ -170,6 +170,6 @@ def kmeans_all_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
 
 def station_kmeans_best_run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     """Centers of the cheapest of the k-means runs (lowest run on ties), with sizes and cost."""
-    runs = kmeans_all_runs(spark, data_dir, **params)
+    runs = station_kmeans_runs(spark, data_dir, **params)
     best = runs.groupBy().agg(F.min(F.struct("cost", "run")).alias("b")).select(F.col("b.run").alias("run"))
     return runs.join(best, "run").select("run", "cluster", "center", F.col("n_points").cast("long"), "cost")
