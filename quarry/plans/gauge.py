@@ -154,8 +154,8 @@ def gauge_holdout_coverage(spark: SparkSession, data_dir: str, held_out: list[fl
     held-out level's mean gain covers its true density (ends included)."""
     held = held_out or HELD_OUT_LEVELS
     levels = _level_means(spark, data_dir)
-    hs = spark.createDataFrame([(float(h),) for h in held], "held_out double")
-    others = levels.crossJoin(F.broadcast(hs)).filter(F.col("density") != F.col("held_out"))
+    hs = F.explode(F.array(*[F.lit(float(h)) for h in held])).alias("held_out")
+    others = levels.select("*", hs).filter(F.col("density") != F.col("held_out"))
     fit = _calibration(others, ["gauge_id", "held_out"]).filter(F.col("q") >= min_other_levels)
     target = levels.select("gauge_id", F.col("density").alias("held_out"), "lm")
     j = fit.join(target, ["gauge_id", "held_out"])

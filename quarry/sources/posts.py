@@ -20,21 +20,26 @@ def _type_of(path: str) -> F.Column:
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """All lines with parsed fields and a ``reason`` that is null for valid posts."""
     j = lines.select("line_id", "file_name", "value", F.expr("try_parse_json(value)").alias("_j"))
+    # Field paths only resolve inside objects, so a non-object line fails the user and text checks
+    # without computing the schema of the whole line.
+    user = F.expr("variant_get(_j, '$.user', 'variant')")
     reason = (F.when(F.col("value").isNull(), F.lit("null line"))
               .when(F.col("_j").isNull(), F.lit("malformed json"))
-              .when(~F.expr("schema_of_variant(_j)").startswith("OBJECT"), F.lit("not an object"))
-              .when(_type_of("$.delete").isNotNull() & (_type_of("$.user").isNull()), F.lit("delete notice"))
-              .when(~F.coalesce(_type_of("$.user").startswith("OBJECT"), F.lit(False)), F.lit("no user object"))
+              .when(F.expr("variant_get(_j, '$.delete', 'variant')").isNotNull() & user.isNull(), F.lit("delete notice"))
+              .when(F.expr("try_variant_get(_j, '$.user', 'map<string,variant>')").isNull(), F.lit("no user object"))
               .when(F.coalesce(_type_of("$.user.id_str"), F.lit("")) != "STRING", F.lit("no user id_str"))
               .when(F.coalesce(_type_of("$.text"), F.lit("")) != "STRING", F.lit("no text")))
     created = F.expr("variant_get(_j, '$.created_at', 'string')")
-    return j.select(
-        "line_id", "file_name",
+    fields = F.struct(
+        F.col("line_id"), F.col("file_name"),
         F.expr("variant_get(_j, '$.id_str', 'string')").alias("post_id"),
         F.expr("variant_get(_j, '$.user.id_str', 'string')").alias("user_id"),
         created.try_cast("timestamp").alias("created_at"),
         F.expr("variant_get(_j, '$.text', 'string')").alias("text"),
         reason.alias("reason"))
+    # The fields leave through a one-element generator: a later filter on ``reason`` cannot be
+    # pushed below it, so each line is parsed once instead of once per referenced check.
+    return j.select(F.inline(F.array(fields)))
 
 
 def dedupe_posts(valid: DataFrame) -> DataFrame:
