@@ -82,24 +82,46 @@ def kmeans_pp_seeds(points: DataFrame, key_col: str, vec_col: str, k: int, runs:
     drawn with probability proportional to the squared distance to the nearest chosen center.
 
     Weighted draws use the exponential-key method (Efraimidis and Spirakis): the point with the
-    smallest -ln(u)/w is a draw proportional to w. Each draw is one pass over the points for all
-    runs. Returns rows ``(run, cluster, key, center)``.
+    smallest -ln(u)/w is a draw proportional to w, where u is a keyed hash of (seed, run, draw,
+    point). Each draw is one pass over the points for all runs: every task keeps its best
+    candidate per run (NumPy distances) and a grouped ``min_by`` picks the winners. Returns rows
+    ``(run, cluster, key, center)``.
     """
+    import numpy as np
+    import pandas as pd
+
     chosen: list[list[tuple]] = [[] for _ in range(runs)]
-    run_ids = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
-    base = points.select(key_col, vec_col, run_ids)
     for draw in range(k):
-        u = uniform_key(seed, F.col("run"), draw, F.col(key_col))
-        if draw == 0:
-            score = u
-            cand = base
-        else:
-            centers = [[c[1] for c in chosen[r]] for r in range(runs)]
-            lit = centers_literal(centers)
-            d2 = F.array_min(F.transform(F.element_at(lit, F.col("run") + 1), lambda c: sq_dist(F.col(vec_col), c)))
-            cand = base.withColumn("_d2", d2).filter(F.col("_d2") > 0)
-            score = -F.log(u) / F.col("_d2")
-        picks = cand.groupBy("run").agg(F.min_by(F.struct(key_col, vec_col), score).alias("p")).collect()
+        us = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)),
+                         lambda r: uniform_key(seed, r, draw, F.col(key_col)))
+        staged = points.select(key_col, vec_col, us.alias("_u"))
+        C = np.asarray([[c[1] for c in chosen[r]] for r in range(runs)], dtype="float64") if draw else None
+
+        def best(batches, C=C):
+            top = {}
+            for pdf in batches:
+                if pdf.empty:
+                    continue
+                X = np.stack(pdf[vec_col].to_numpy()).astype("float64")
+                U = np.stack(pdf["_u"].to_numpy()).astype("float64")
+                keys = pdf[key_col].to_numpy()
+                for r in range(runs):
+                    if C is None:
+                        score = U[:, r]
+                    else:
+                        d2 = ((X[:, None, :] - C[r][None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                        with np.errstate(divide="ignore"):
+                            score = np.where(d2 > 0, -np.log(U[:, r]) / d2, np.inf)
+                    i = int(np.argmin(score))
+                    if np.isfinite(score[i]) and (r not in top or score[i] < top[r][0]):
+                        top[r] = (float(score[i]), keys[i], X[i].tolist())
+            yield pd.DataFrame({"run": list(top), "score": [v[0] for v in top.values()],
+                                key_col: [v[1] for v in top.values()], vec_col: [v[2] for v in top.values()]})
+
+        schema = f"run int, score double, {key_col} {points.schema[key_col].dataType.simpleString()}, " \
+                 f"{vec_col} array<double>"
+        cand = staged.mapInPandas(best, schema)
+        picks = cand.groupBy("run").agg(F.min_by(F.struct(key_col, vec_col), F.struct("score", key_col)).alias("p")).collect()
         got = {r.run: r.p for r in picks}
         if len(got) < runs:
             raise ValueError(f"fewer than {k} distinct points: cannot seed {k} centers")
@@ -117,3 +139,59 @@ def entropy_of_prefixes(labels: DataFrame, labels_col: str, runs: int) -> DataFr
     p = F.col("c") / F.col("_t")
     return counts.join(tot, "i").groupBy("i").agg((-F.sum(p * F.log2(p))).alias("entropy")) \
         .select(F.col("i").cast("int"), "entropy")
+
+
+def lloyd_partials(points: DataFrame, vec_col: str, centers: Centers) -> DataFrame:
+    """Per (run, cluster) sums for a Lloyd step of every run at once, as long rows
+    ``(run, cluster, dim, v)``: ``dim`` -2 holds the number of assigned points, -1 their summed
+    squared distance and 0..d-1 the vector sum.
+
+    Each task assigns its points with NumPy (exact squared differences, lowest cluster on ties) and
+    emits one partial row per run, cluster and dimension; one grouped sum combines the tasks, so
+    the shuffle size depends on runs x k x dimensions, not on the number of points.
+    """
+    import numpy as np
+    import pandas as pd
+
+    C = np.asarray(centers, dtype="float64")  # runs x k x d
+    runs, k, d = C.shape
+
+    def fold(batches):
+        acc = np.zeros((runs, k, d + 2))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack(pdf[vec_col].to_numpy()).astype("float64")
+            for r in range(runs):
+                dist = ((X[:, None, :] - C[r][None, :, :]) ** 2).sum(axis=2)
+                lab = dist.argmin(axis=1)
+                acc[r, :, 0] += np.bincount(lab, minlength=k)
+                acc[r, :, 1] += np.bincount(lab, weights=dist[np.arange(len(X)), lab], minlength=k)
+                np.add.at(acc[r, :, 2:], lab, X)
+        rr, cc, dd = np.meshgrid(np.arange(runs), np.arange(k), np.arange(-2, d), indexing="ij")
+        yield pd.DataFrame({"run": rr.ravel(), "cluster": cc.ravel(), "dim": dd.ravel(), "v": acc.ravel()})
+
+    parts = points.select(vec_col).mapInPandas(fold, "run int, cluster int, dim int, v double")
+    return parts.groupBy("run", "cluster", "dim").agg(F.sum("v").alias("v"))
+
+
+def lloyd_from_partials(centers: Centers, partials: list) -> tuple[Centers, list[float], dict, list[float]]:
+    """New centers (mean of assigned points; an empty cluster keeps its center), each run's summed
+    movement, cluster sizes and each run's cost, from collected ``lloyd_partials`` rows."""
+    vals: dict = {}
+    for r in partials:
+        vals[(r.run, r.cluster, r.dim)] = r.v
+    new, moved, sizes, costs = [], [], {}, []
+    for run, run_centers in enumerate(centers):
+        nc, total, cost = [], 0.0, 0.0
+        for c, old in enumerate(run_centers):
+            cnt = int(round(vals.get((run, c, -2), 0.0)))
+            vec = [vals[(run, c, j)] / cnt for j in range(len(old))] if cnt else list(old)
+            cost += vals.get((run, c, -1), 0.0)
+            sizes[(run, c)] = cnt
+            total += math.sqrt(sum((a - b) ** 2 for a, b in zip(old, vec)))
+            nc.append(vec)
+        new.append(nc)
+        moved.append(total)
+        costs.append(cost)
+    return new, moved, sizes, costs

@@ -141,8 +141,8 @@ def fit_kmeans_runs(spark: SparkSession, points: DataFrame, k: int = K, runs: in
             if not active:
                 break
             sub = [centers[r] for r in active]
-            means = km.cluster_means(km.assign(points, "vec", sub), "vec").collect()
-            new, moved, _ = km.lloyd_update(sub, means)
+            partials = km.lloyd_partials(points, "vec", sub).collect()
+            new, moved, _, _ = km.lloyd_from_partials(sub, partials)
             still = []
             for idx, r in enumerate(active):
                 centers[r] = new[idx]
@@ -160,12 +160,13 @@ def station_kmeans_runs(spark: SparkSession, data_dir: str, **params) -> DataFra
     """Final centers of every run with cluster sizes, run cost and log2 cost summaries."""
     points = station_vectors(spark, data_dir)
     centers, moved, _ = fit_kmeans_runs(spark, points, **params)
-    sizes = km.assign(points, "vec", centers).groupBy("run", "cluster").agg(F.count(F.lit(1)).alias("n_points"))
-    costs = with_log2_summary(_costs(points, centers))
+    _, _, sizes, costs = km.lloyd_from_partials(centers, km.lloyd_partials(points, "vec", centers).collect())
     k = len(centers[0])
-    grid = spark.createDataFrame([(r, c, centers[r][c], float(moved[r])) for r in range(len(centers)) for c in range(k)],
-                                 "run int, cluster int, center array<double>, moved double")
-    return grid.join(sizes, ["run", "cluster"], "left").fillna(0, ["n_points"]).join(costs, "run")
+    grid = spark.createDataFrame(
+        [(r, c, centers[r][c], float(moved[r]), int(sizes[(r, c)]), float(costs[r]))
+         for r in range(len(centers)) for c in range(k)],
+        "run int, cluster int, center array<double>, moved double, n_points long, cost double")
+    return with_log2_summary(grid.select("run", "cost").distinct()).join(grid.drop("cost"), "run")
 
 
 def station_kmeans_best_run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
