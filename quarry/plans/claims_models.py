@@ -8,6 +8,8 @@ are reproducible whatever the partitioning.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -69,10 +71,10 @@ def claims_boosted_submission(spark: SparkSession, data_dir: str, rounds: int =
     data = claims_prepare_features(spark, data_dir).persist()
     train = data.filter(F.col("split") == "train")
     test = data.filter(F.col("split") == "test")
-    scored = []
-    for s in seeds:
-        model = _gbt(s, rounds).fit(train)
-        scored.append(model.transform(test).select(cl.KEY, class1_probability(None).alias("PredictedProb")))
+    # The models are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        models = list(pool.map(lambda s: _gbt(s, rounds).fit(train), seeds))
+    scored = [m.transform(test).select(cl.KEY, class1_probability(None).alias("PredictedProb")) for m in models]
     return cl.average_ensemble(scored, cl.KEY, "PredictedProb")
 
 
@@ -164,13 +166,17 @@ def claims_logistic_cv(spark: SparkSession, data_dir: str, folds: int = 10, seed
     full = lr.fit(data)
     full_row = loss(full, data)
     n = full_row.n
-    cv, on_all = 0.0, 0.0
-    for k in range(folds):
-        held = data.filter(F.col("fold") == k)
+
+    def fold_losses(k):
         model = lr.fit(data.filter(F.col("fold") != k))
-        h = loss(model, held)
-        cv += h.l * h.n / n
-        on_all += loss(model, data).l * h.n / n
+        h = loss(model, data.filter(F.col("fold") == k))
+        return h.l * h.n / n, loss(model, data).l * h.n / n
+
+    # Fold models are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=min(folds, 4)) as pool:
+        parts = list(pool.map(fold_losses, range(folds)))
+    cv = sum(p[0] for p in parts)
+    on_all = sum(p[1] for p in parts)
     data.unpersist()
     return spark.createDataFrame([(n, full_row.l, cv, cv + full_row.l - on_all)],
                                  "n long, full_loss double, cv_loss double, adjusted_cv_loss double")
