@@ -50,15 +50,19 @@ def write_posts(spark: SparkSession, data_dir: str, posts_path: str, quarantine_
 
 
 def post_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines, invalid lines, repeats dropped, kept posts and distinct users."""
+    """Lines, invalid lines, repeats dropped, kept posts and distinct users, from one parse."""
     parsed = src.parse_post_lines(post_lines(spark, data_dir))
-    totals = parsed.agg(F.count(F.lit(1)).alias("n_lines"),
-                        F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
-                        F.count_if(F.col("reason").isNull()).alias("_valid"))
-    kept = src.dedupe_posts(parsed.filter(F.col("reason").isNull()).select(*src.POST_COLUMNS)) \
-        .agg(F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
-    return totals.crossJoin(kept).select("n_lines", "n_invalid", (F.col("_valid") - F.col("n_posts")).alias("n_repeats"),
-                                         "n_posts", "n_users")
+    valid = F.col("reason").isNull()
+    key = F.when(valid & F.col("post_id").isNotNull(), F.concat(F.lit("p:"), F.col("post_id"))) \
+        .otherwise(F.concat(F.lit("l:"), F.col("line_id").cast("string")))
+    per_key = parsed.groupBy(key.alias("_k"), valid.alias("_valid")).agg(
+        F.count(F.lit(1)).alias("c"), F.min(F.struct("line_id", "user_id")).alias("_first"))
+    return per_key.agg(
+        F.sum("c").alias("n_lines"),
+        F.sum(F.when(~F.col("_valid"), F.col("c")).otherwise(0)).alias("n_invalid"),
+        F.sum(F.when(F.col("_valid"), F.col("c") - 1).otherwise(0)).alias("n_repeats"),
+        F.count_if(F.col("_valid")).alias("n_posts"),
+        F.count_distinct(F.when(F.col("_valid"), F.col("_first.user_id"))).alias("n_users"))
 
 
 def with_groups(posts: DataFrame, groups: DataFrame, default: int = DEFAULT_GROUP) -> DataFrame:
@@ -133,9 +137,10 @@ def group_distinctive_tokens(spark: SparkSession, data_dir: str, min_count: int
     among tokens found in at least ``min_count`` posts; ties by token code points."""
     toks = distinct_post_tokens(_grouped(spark, data_dir), ["group_id"])
     per_group = toks.groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("group_posts"))
-    totals = per_group.groupBy("token").agg(F.sum("group_posts").alias("all_posts")) \
-        .filter(F.col("all_posts") >= min_count)
-    scored = per_group.join(totals, "token").withColumn(
+    # Totals by token from the (at most 8 x vocabulary) per-group rows, without a second pass
+    # over the posts.
+    totals = per_group.withColumn("all_posts", F.sum("group_posts").over(Window.partitionBy("token")))
+    scored = totals.filter(F.col("all_posts") >= min_count).withColumn(
         "score", F.log2(F.col("group_posts") / F.col("all_posts")))
     w = Window.partitionBy("group_id").orderBy(F.col("score").desc(), F.col("token").asc())
     top = scored.withColumn("rnk", F.row_number().over(w)).filter(F.col("rnk") <= k)

@@ -99,21 +99,29 @@ def survey_bootstrap_mean_ci(spark: SparkSession, data_dir: str, replicates: int
 
 
 def survey_game_estimates(spark: SparkSession, data_dir: str, replicates: int = 1000, seed: int = 11) -> DataFrame:
-    """The four estimates side by side: played share and mean time (finite, t, bootstrap)."""
-    parts = [
-        survey_proportion_ci(spark, data_dir).select(F.lit("played_share").alias("estimate"),
-                                                      F.col("p").alias("value"), "lower", "upper"),
-        survey_mean_ci_finite(spark, data_dir).select(F.lit("mean_time_finite").alias("estimate"),
-                                                       F.col("mean").alias("value"), "lower", "upper"),
-        survey_mean_ci_t(spark, data_dir).select(F.lit("mean_time_t").alias("estimate"),
-                                                  F.col("mean").alias("value"), "lower", "upper"),
-        survey_bootstrap_mean_ci(spark, data_dir, replicates, seed).select(
-            F.lit("mean_time_bootstrap").alias("estimate"), F.col("mean").alias("value"), "lower", "upper"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The four estimates side by side: played share and mean time (finite, t, bootstrap).
+
+    The three closed-form intervals come from one pass of sums; the bootstrap adds one pass over
+    the distinct times.
+    """
+    s = _time_sums(spark, data_dir)
+    n, big = F.col("n"), F.col("n") * POPULATION_FACTOR
+    p, mean, sd = F.col("p"), F.col("mean"), F.col("sd")
+    se_p = F.sqrt(p * (1 - p) * (big - n) / ((n - 1) * big))
+    se_f = sd * F.sqrt((big - n) / (n * big))
+    half_t = t_quantile(F.lit(0.975), n - 1) * sd / F.sqrt(n)
+    ok = n >= 2
+    rows = F.array(
+        F.struct(F.lit("played_share").alias("estimate"), F.when(ok, p).alias("value"),
+                 F.when(ok, p - Z95 * se_p).alias("lower"), F.when(ok, p + Z95 * se_p).alias("upper")),
+        F.struct(F.lit("mean_time_finite").alias("estimate"), mean.alias("value"),
+                 (mean - Z95 * se_f).alias("lower"), (mean + Z95 * se_f).alias("upper")),
+        F.struct(F.lit("mean_time_t").alias("estimate"), mean.alias("value"),
+                 (mean - half_t).alias("lower"), (mean + half_t).alias("upper")))
+    closed = s.select(F.inline(rows))
+    boot = survey_bootstrap_mean_ci(spark, data_dir, replicates, seed).select(
+        F.lit("mean_time_bootstrap").alias("estimate"), F.col("mean").alias("value"), "lower", "upper")
+    return closed.unionByName(boot)
 
 
 def like_group(col):

@@ -51,3 +51,13 @@ def test_proportion_example(spark):
     # two of five sampled rows played; with N = 10 the standard error is sqrt(0.03)
     p, n, big = 0.4, 5, 10
     assert math.isclose(math.sqrt(p * (1 - p) * (big - n) / ((n - 1) * big)), math.sqrt(0.03))
+
+
+def test_game_estimates_agree_with_single_queries(spark, sf001):
+    est = {r.estimate: r for r in survey.survey_game_estimates(spark, sf001, seed=5).collect()}
+    p = survey.survey_proportion_ci(spark, sf001).first()
+    f = survey.survey_mean_ci_finite(spark, sf001).first()
+    t = survey.survey_mean_ci_t(spark, sf001).first()
+    b = survey.survey_bootstrap_mean_ci(spark, sf001, seed=5).first()
+    for key, row in (("played_share", p), ("mean_time_finite", f), ("mean_time_t", t), ("mean_time_bootstrap", b)):
+        assert math.isclose(est[key].lower, row.lower) and math.isclose(est[key].upper, row.upper)
