@@ -131,7 +131,7 @@ def births_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats_from_counts(vc: DataFrame, by: list[str], value: str) -> DataFrame:
     """Box-plot statistics from distinct value counts ``(by..., value, c)``."""
-    cum = order.cumulative_counts(vc, by, value).cache()
+    cum = order.cumulative_counts(vc, by, value)
     n = F.col("n")
     d = F.floor((n + 3) / 2) / 2
     med = (n + 1) / 2
