@@ -45,15 +45,14 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
 def dedupe_posts(valid: DataFrame) -> DataFrame:
     """One row per post id, the one with the smallest line_id; posts without an id are all kept.
 
-    A grouped ``min`` over a struct led by line_id aggregates partially before the shuffle, so a
-    post delivered many times ships one partial row per task.
+    One grouped ``min`` over a struct led by line_id, keyed by (post_id, line_id when the id is
+    missing), so id-less posts form groups of one and the input is read once. The aggregate is
+    partial before the shuffle, so a post delivered many times ships one partial row per task.
     """
-    keyed = valid.filter(F.col("post_id").isNotNull())
-    first = keyed.groupBy("post_id").agg(
+    lone = F.when(F.col("post_id").isNull(), F.col("line_id"))
+    first = valid.groupBy("post_id", lone.alias("_lone")).agg(
         F.min(F.struct("line_id", "user_id", "created_at", "text", "file_name")).alias("p"))
-    kept = first.select(F.col("p.line_id"), "post_id", "p.user_id", "p.created_at", "p.text", "p.file_name")
-    loose = valid.filter(F.col("post_id").isNull()).select(*POST_COLUMNS)
-    return kept.unionByName(loose)
+    return first.select(F.col("p.line_id"), "post_id", "p.user_id", "p.created_at", "p.text", "p.file_name")
 
 
 def ingest_posts(lines: DataFrame) -> DataFrame:
