@@ -267,9 +267,12 @@ def claims_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss of the stand-in score v50 / (1 + v50) beside the base-rate loss."""
     s = train_table(spark, data_dir).select(F.col(LABEL).cast("double").alias("y"), stand_in_score("v50").alias("p")) \
         .filter(F.col("p").isNotNull())
-    base = s.agg(F.avg("y").alias("ybar"))
-    return s.crossJoin(base).agg(F.count(F.lit(1)).alias("n"), log_loss(F.col("y"), F.col("p")).alias("loss"),
-                                 log_loss(F.col("y"), F.col("ybar")).alias("base_loss"))
+    g = s.agg(F.count(F.lit(1)).alias("n"), log_loss(F.col("y"), F.col("p")).alias("loss"),
+              F.avg("y").alias("ybar"))
+    # With the constant prediction pb = clip(mean y), the mean log likelihood is
+    # ybar ln pb + (1 - ybar) ln(1 - pb); no second pass over the rows is needed.
+    pb = clip(F.col("ybar"))
+    return g.select("n", "loss", (-(F.col("ybar") * F.log(pb) + (1 - F.col("ybar")) * F.log(1 - pb))).alias("base_loss"))
 
 
 def confusion_matrix(scored: DataFrame, label: str, prediction: str) -> DataFrame:

@@ -151,10 +151,9 @@ def claims_logistic_cv(spark: SparkSession, data_dir: str, folds: int = 10, seed
     rows = tr.filter(F.col(cl.LABEL).isNotNull())
     for c in LOGISTIC_COLUMNS:
         rows = rows.filter(F.col(c).isNotNull())
-    norms = rows.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in LOGISTIC_COLUMNS])
-    scaled = rows.crossJoin(norms.select(*[F.col(c).alias(f"_n_{c}") for c in LOGISTIC_COLUMNS])).select(
-        cl.KEY, F.col(cl.LABEL).cast("double").alias("label"),
-        *[(F.col(c) / F.col(f"_n_{c}")).alias(c) for c in LOGISTIC_COLUMNS])
+    norms = rows.agg(*[F.sqrt(F.sum(F.col(c) * F.col(c))).alias(c) for c in LOGISTIC_COLUMNS]).first()
+    scaled = rows.select(cl.KEY, F.col(cl.LABEL).cast("double").alias("label"),
+                         *[(F.col(c) / F.lit(norms[c])).alias(c) for c in LOGISTIC_COLUMNS])
     data = balanced_folds(assemble(scaled, LOGISTIC_COLUMNS), cl.KEY, folds, seed) \
         .select(cl.KEY, "label", "features", "fold").persist()
     lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.0, fitIntercept=True)
