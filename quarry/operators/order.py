@@ -21,16 +21,27 @@ def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
 
 
-def cumulative_counts(vc: DataFrame, by: list[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def cumulative_counts(vc: DataFrame, by: list[str], value: str, buckets: int = DEFAULT_BUCKETS,
+                      spread: str = "linear") -> DataFrame:
     """Add ``cum`` (rows with value <= this one) and ``n`` (group size) to distinct value counts.
 
-    ``vc`` holds one row per distinct ``(by..., value)`` with a count ``c``.
+    ``vc`` holds one row per distinct ``(by..., value)`` with a count ``c``. Buckets split each
+    group's value range evenly; ``spread="log"`` splits sign(x) * ln(1 + |x|) instead, which keeps
+    heavy-tailed measurements from crowding into the first bucket (any increasing transform keeps
+    the ranks).
     """
-    span = vc.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+    if spread == "log":
+        keyed = vc.withColumn("_t", F.signum(F.col(value)) * F.log1p(F.abs(F.col(value).cast("double"))))
+        return _cumulative(keyed, by, value, "_t", buckets).drop("_t")
+    return _cumulative(vc, by, value, value, buckets)
+
+
+def _cumulative(vc: DataFrame, by: list[str], value: str, key: str, buckets: int) -> DataFrame:
+    span = vc.groupBy(*by).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
     # Doubles, so that spans of 64-bit keys cannot overflow.
     width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
     bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(value).cast("double") - F.col("_lo").cast("double")) / width * buckets),
+        F.least(F.floor((F.col(key).cast("double") - F.col("_lo").cast("double")) / width * buckets),
                 F.lit(buckets - 1))).cast("int")
     tagged = vc.join(span, by).withColumn("_b", bucket).drop("_lo", "_hi")
     totals = tagged.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
@@ -59,9 +70,9 @@ def quantile_type7(value: str, p: float) -> list[Column]:
 
 
 def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS, spread: str = "linear") -> DataFrame:
     """Exact linear-interpolation quantiles (R type 7) per group: ``by..., n, <name>...``."""
-    cum = cumulative_counts(value_counts(df, by, value), by, value, buckets)
+    cum = cumulative_counts(value_counts(df, by, value), by, value, buckets, spread)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         lo, hi = quantile_type7(value, p)

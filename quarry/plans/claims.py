@@ -115,7 +115,7 @@ def claims_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, exact quartiles (linear interpolation), mean, max and null count per double column."""
     df = train_table(spark, data_dir)
     long = _numeric_long(df)
-    q = order.quantiles(long, ["col"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    q = order.quantiles(long, ["col"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, spread="log")
     basic = long.groupBy("col").agg(F.count("x").alias("n"), F.count_if(F.col("x").isNull()).alias("n_null"),
                                     F.min("x").alias("min"), F.avg("x").alias("mean"), F.max("x").alias("max"))
     return basic.join(q.drop("n"), "col", "left").select(
@@ -189,7 +189,8 @@ def claims_impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values: exact median of each double column, most frequent level (smallest on ties)
     of each string column."""
     df = train_table(spark, data_dir)
-    med = order.quantiles(_numeric_long(df), ["col"], "x", {"fill_number": 0.5}).select("col", "fill_number")
+    med = order.quantiles(_numeric_long(df), ["col"], "x", {"fill_number": 0.5}, spread="log") \
+        .select("col", "fill_number")
     long = long_values(df, string_features(df)).filter(~F.col("missing"))
     counts = long.groupBy("col", "str").agg(F.count(F.lit(1)).alias("n"))
     mode = counts.groupBy("col").agg(F.min(F.struct((-F.col("n")).alias("n"), F.col("str"))).alias("m")) \

@@ -83,3 +83,16 @@ def test_sample_rows_exact_size(spark):
     df = spark.range(100).withColumnRenamed("id", "ID")
     assert claims.sample_rows(df, "ID", 10, 1).count() == 10
     assert claims.sample_rows(df, "ID", 1000, 1).count() == 100
+
+
+def test_log_spread_buckets_keep_exact_quantiles(spark):
+    import random
+    rnd = random.Random(3)
+    vals = [rnd.lognormvariate(0, 4) * rnd.choice([-1, 1]) for _ in range(3000)] + [0.0, 0.0]
+    df = spark.createDataFrame([(0, v) for v in vals], "g int, x double")
+    got = order.quantiles(df, ["g"], "x", {"q": 0.3}, buckets=16, spread="log").first().q
+    xs = sorted(vals)
+    h = 1 + 0.3 * (len(xs) - 1)
+    lo = xs[int(math.floor(h)) - 1]
+    hi = xs[int(math.ceil(h)) - 1]
+    assert math.isclose(got, lo + (h - math.floor(h)) * (hi - lo), rel_tol=1e-12)
