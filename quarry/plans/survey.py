@@ -245,3 +245,38 @@ g AS (SELECT i, lo - 3 * bw + i * (hi - lo + 6 * bw) / 511 AS g, n, bw FROM b, r
 SELECT CAST(i AS INTEGER) AS i, g, sum(exp(-0.5 * power((g - x) / bw, 2)) / sqrt(2 * pi())) / (n * bw) AS density
 FROM g, x GROUP BY i, g, n, bw
 """
+
+
+TREE_FEATURES = ["time", "where", "freq", "busy", "educ", "sex", "home", "work", "own", "grade"]
+
+
+def survey_like_tree(spark: SparkSession, data_dir: str, min_rows_per_node: int = 5, max_depth: int = 30) -> DataFrame:
+    """Classification tree of liking (like = 1, dislike = 0, among players) on the other answers.
+
+    An entropy-split MLlib tree grown without pruning, down to ``min_rows_per_node`` rows per
+    node, fitted on answers with every feature known (99 counts as unknown). Returns the training
+    confusion counts with class and overall error, beside the tree's leaf count and depth.
+    """
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+
+    from quarry.operators.relational import crosstab
+
+    rows = survey_parse(spark, data_dir).withColumn("like_group", like_group(F.col("like"))) \
+        .filter(F.col("like_group").isin("like", "dislike"))
+    for c in TREE_FEATURES:
+        rows = rows.filter(F.col(c).isNotNull() & (F.col(c) != NO_ANSWER))
+    data = VectorAssembler(inputCols=TREE_FEATURES, outputCol="features").transform(
+        rows.withColumn("label", (F.col("like_group") == "like").cast("double"))
+            .withColumns({c: F.col(c).cast("double") for c in TREE_FEATURES}))
+    model = DecisionTreeClassifier(labelCol="label", featuresCol="features", impurity="entropy",
+                                   minInstancesPerNode=min_rows_per_node, maxDepth=max_depth).fit(data)
+    scored = model.transform(data).select(F.col("label").cast("int").alias("actual"),
+                                          F.col("prediction").cast("int").alias("predicted"))
+    counts = crosstab(scored, "actual", "predicted", [0, 1])
+    wrong = F.when(F.col("actual") != F.col("predicted"), F.col("n")).otherwise(0)
+    return counts.select(
+        "actual", "predicted", "n",
+        F.try_divide(F.sum(wrong).over(Window.partitionBy("actual")), F.sum("n").over(Window.partitionBy("actual"))).alias("class_error"),
+        F.try_divide(F.sum(wrong).over(Window.partitionBy()), F.sum("n").over(Window.partitionBy())).alias("overall_error"),
+        F.lit((model.numNodes + 1) // 2).alias("n_leaves"), F.lit(model.depth).alias("depth"))

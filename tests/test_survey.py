@@ -61,3 +61,13 @@ def test_game_estimates_agree_with_single_queries(spark, sf001):
     b = survey.survey_bootstrap_mean_ci(spark, sf001, seed=5).first()
     for key, row in (("played_share", p), ("mean_time_finite", f), ("mean_time_t", t), ("mean_time_bootstrap", b)):
         assert math.isclose(est[key].lower, row.lower) and math.isclose(est[key].upper, row.upper)
+
+
+def test_like_tree_error_rates(spark, sf001):
+    rows = survey.survey_like_tree(spark, sf001).collect()
+    assert len(rows) == 4 and rows[0].n_leaves >= 1
+    total = sum(r.n for r in rows)
+    wrong = sum(r.n for r in rows if r.actual != r.predicted)
+    assert math.isclose(rows[0].overall_error, wrong / total)
+    base = max(sum(r.n for r in rows if r.actual == a) for a in (0, 1)) / total
+    assert rows[0].overall_error <= 1 - base + 1e-12
