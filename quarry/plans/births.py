@@ -262,3 +262,18 @@ grid AS (SELECT DISTINCT smoke, s AS short, l AS low FROM c, (VALUES (false), (t
 k AS (SELECT smoke, short, low, count(*) AS n FROM c GROUP BY ALL)
 SELECT smoke, short, low, coalesce(n, 0) AS n FROM grid LEFT JOIN k USING (smoke, short, low)
 """
+
+
+def births_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown values per column of the cleaned births (codes already turned into nulls)."""
+    from quarry.operators.profile import missing_counts
+    clean = births_clean(spark, data_dir)
+    cols = [c for c in clean.columns if c != "id"]
+    return missing_counts(clean, cols).select(
+        "col", "n_rows", "n_missing", (F.col("n_missing") / F.col("n_rows")).alias("missing_fraction"))
+
+
+BIRTHS_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS col, count(*) AS n_rows, count(*) - count(\"{c}\") AS n_missing, "
+    f"(count(*) - count(\"{c}\")) / count(*) AS missing_fraction FROM ({BIRTHS_CLEAN_SQL})"
+    for c in _SQL_COLUMNS if c != "id")

@@ -14,6 +14,7 @@ from tests.conftest import assert_same_rows, duck
     (births.births_histogram, births.BIRTHS_HISTOGRAM_SQL, 2),
     (births.births_box_stats, births.BIRTHS_BOX_STATS_SQL, 1),
     (births.births_quadrant_counts, births.BIRTHS_QUADRANT_COUNTS_SQL, 3),
+    (births.births_missing_profile, births.BIRTHS_MISSING_PROFILE_SQL, 1),
 ])
 def test_births_match_sql(spark, sf001, fn, sql, key):
     assert_same_rows(fn(spark, sf001).collect(), duck(sf001).execute(sql).fetchall(), key_len=key)
