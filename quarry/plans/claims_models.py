@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.boosting import boost_logistic
 from quarry.operators.classify import (
     assemble, balanced_folds, class1_probability, permuted_copies, with_cyclic_partner,
 )
@@ -60,21 +61,22 @@ def claims_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_prepare_features(spark, data_dir).withColumn("features", vector_to_array("features"))
 
 
-def _gbt(seed: int, rounds: int) -> GBTClassifier:
-    return GBTClassifier(labelCol="label", featuresCol="features", lossType="logistic", maxIter=rounds,
-                         stepSize=0.01, maxDepth=10, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=seed)
+def _boosting_rows(spark: SparkSession, data_dir: str, holdout: bool) -> DataFrame:
+    data = claims_prepare_features(spark, data_dir)
+    role = F.when(F.col("split") == "test", F.lit("score"))
+    role = role.when(holdout_flag(), F.lit("eval")) if holdout else role
+    return data.withColumn("role", role.otherwise(F.lit("fit")))
 
 
 def claims_boosted_submission(spark: SparkSession, data_dir: str, rounds: int = 1200,
                               seeds: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """Boosted-tree class-1 probabilities of the test claims, averaged over models with different seeds."""
-    data = claims_prepare_features(spark, data_dir).persist()
-    train = data.filter(F.col("split") == "train")
-    test = data.filter(F.col("split") == "test")
+    """Boosted-tree (logistic loss, rate 0.01, depth 10, 80% of rows and features) class-1
+    probabilities of the test claims, averaged over models with different seeds."""
+    rows = _boosting_rows(spark, data_dir, holdout=False)
     # The models are independent: fit them as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
-        models = list(pool.map(lambda s: _gbt(s, rounds).fit(train), seeds))
-    scored = [m.transform(test).select(cl.KEY, class1_probability(None).alias("PredictedProb")) for m in models]
+        fits = list(pool.map(lambda s: boost_logistic(rows, "role", rounds=rounds, seed=s)[0], seeds))
+    scored = [f.filter(F.col("role") == "score").select(cl.KEY, F.col("p").alias("PredictedProb")) for f in fits]
     return cl.average_ensemble(scored, cl.KEY, "PredictedProb")
 
 
@@ -86,13 +88,9 @@ def write_submission(pred: DataFrame, path: str) -> None:
 
 def claims_learning_curve(spark: SparkSession, data_dir: str, rounds: int = 1200, seed: int = 1) -> DataFrame:
     """Holdout log loss of one boosted model after each number of trees (a fifth of train held out)."""
-    data = claims_prepare_features(spark, data_dir).filter(F.col("split") == "train").persist()
-    fit_rows = data.filter(~holdout_flag())
-    hold = data.filter(holdout_flag())
-    model = _gbt(seed, rounds).fit(fit_rows)
-    # MLlib's logistic loss is twice the log loss; halve it.
-    losses = model.evaluateEachIteration(hold)
-    return spark.createDataFrame([(i + 1, float(v) / 2.0) for i, v in enumerate(losses)],
+    rows = _boosting_rows(spark, data_dir, holdout=True).filter(F.col("role") != "score")
+    _, losses, _ = boost_logistic(rows, "role", rounds=rounds, seed=seed)
+    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
                                  "rounds int, holdout_loss double")
 
 

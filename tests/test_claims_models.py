@@ -49,3 +49,17 @@ def test_logistic_cv_and_folds(spark, sf001):
     assert max(sizes) - min(sizes) <= 1
     r = cm.claims_logistic_cv(spark, sf001).first()
     assert r.n > 0 and 0 < r.full_loss <= r.cv_loss * 1.5 and r.adjusted_cv_loss > 0
+
+
+def test_boosting_learns_a_planted_signal(spark):
+    from pyspark.ml.feature import VectorAssembler
+
+    from quarry.operators.boosting import boost_logistic
+    rows = spark.range(600).select(
+        F.col("id"), (F.col("id") % 10).cast("double").alias("x"), (F.col("id") % 7).cast("double").alias("noise"))
+    rows = rows.withColumn("label", ((F.col("x") >= 6) != (F.col("id") % 13 == 0)).cast("double")) \
+        .withColumn("role", F.when(F.col("id") % 5 == 0, "eval").otherwise("fit"))
+    data = VectorAssembler(inputCols=["x", "noise"], outputCol="features").transform(rows)
+    final, losses, base = boost_logistic(data, "role", rounds=30, rate=0.3, depth=3, seed=2, checkpoint_every=7)
+    assert len(losses) == 30 and losses[-1] < base * 0.8
+    assert final.count() == 600 and final.filter("p <= 0 OR p >= 1").count() == 0
