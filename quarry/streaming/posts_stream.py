@@ -127,10 +127,15 @@ def group_token_counts_stream(lines: DataFrame, groups: DataFrame) -> DataFrame:
 def hourly_group_posts_stream(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Streaming count of posts per creation hour (UTC) and group; late posts still update their hour."""
     posts = _unique_posts(lines, groups).filter(F.col("created_at").isNotNull())
-    return posts.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "group_id") \
+    return posts.groupBy(utc_hour(F.col("created_at")).alias("hour"), "group_id") \
         .agg(F.count(F.lit(1)).alias("n_posts"))
 
 
+def utc_hour(ts: F.Column) -> F.Column:
+    """The UTC hour an instant falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
 def stream_group_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the token counts stream over ``data_dir`` until caught up; return the final counts."""
     run = fresh_path(spark, "stream_group_token_counts")

@@ -56,5 +56,16 @@ def test_running_counts_match_batch(spark, sf001):
     assert sorted(map(tuple, tok.collect())) == sorted(map(tuple, batch.collect()))
     hourly = ps.stream_hourly_group_posts(spark, sf001)
     exp = posts._grouped(spark, sf001).filter(F.col("created_at").isNotNull()) \
-        .groupBy(F.date_trunc("hour", "created_at").alias("hour"), "group_id").agg(F.count(F.lit(1)).alias("n_posts"))
+        .groupBy(ps.utc_hour(F.col("created_at")).alias("hour"), "group_id").agg(F.count(F.lit(1)).alias("n_posts"))
     assert sorted(map(tuple, hourly.collect())) == sorted(map(tuple, exp.collect()))
+
+
+def test_utc_hour_ignores_session_zone(spark):
+    df = spark.createDataFrame([("2026-03-01T10:47:00+00:00",)], "s string").select(F.col("s").cast("timestamp").alias("t"))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_seconds(ps.utc_hour(F.col("t")))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got % 3600 == 0 and got == df.select(F.unix_seconds("t")).first()[0] - 47 * 60
