@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Delete checkpoint files once nothing refers to them (iterative jobs checkpoint often).
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
