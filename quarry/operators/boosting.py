@@ -1,9 +1,10 @@
 """Gradient-boosted trees with logistic loss, one MLlib regression tree per round.
 
 Each round fits a tree to the Newton step of the log loss: label (y - p) / (p (1 - p)) with weight
-p (1 - p), so a leaf's weighted mean is the second-order step sum(y - p) / sum(p (1 - p)). The
-margin starts at the base-rate log-odds and every tree is added with the learning rate (no tree at
-full weight). A minimum hessian weight per leaf is enforced as MLlib's minimum weight fraction.
+p (1 - p), which chooses the splits; each leaf then gets the regularised second-order value
+sum(y - p) / (sum(p (1 - p)) + lambda). The margin starts at the base-rate log-odds and every tree
+is added with the learning rate (no tree at full weight). A minimum hessian weight per leaf is
+enforced as MLlib's minimum weight fraction.
 
 Rows to fit, rows to evaluate and rows to score travel in one DataFrame, so every round updates
 all margins in the same pass; the round's single action materialises the new margins and returns
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +31,7 @@ def _sigmoid(f):
 
 def boost_logistic(rows: DataFrame, role_col: str, label_col: str = "label", features_col: str = "features",
                    rounds: int = 1200, rate: float = 0.01, depth: int = 10, row_rate: float = 0.8,
-                   col_rate: float = 0.8, min_child_weight: float = 1.0, seed: int = 1,
+                   col_rate: float = 0.8, min_child_weight: float = 1.0, reg_lambda: float = 1.0, seed: int = 1,
                    checkpoint_every: int = 10, rows_per_partition: int = 200_000) -> tuple[DataFrame, list[float], float]:
     """Boost on rows whose ``role_col`` is "fit"; also track "eval" rows (log loss after every
     round) and carry any other rows along for scoring.
@@ -72,8 +74,16 @@ def boost_logistic(rows: DataFrame, role_col: str, label_col: str = "label", fea
             featuresCol=features_col, labelCol="_z", weightCol="_w", numTrees=1, maxDepth=depth,
             featureSubsetStrategy=str(col_rate), subsamplingRate=row_rate, bootstrap=False,
             minWeightFractionPerNode=min(0.49, min_child_weight / max(hess, 1e-12)), seed=seed * 100003 + r,
+            leafCol="_leaf",
         ).fit(train)
-        nxt = tree.transform(cur).withColumn("margin", F.col("margin") + rate * F.col("prediction")) \
+        # Leaf values with L2 shrinkage: sum(y - p) / (sum p (1 - p) + lambda) over the fit rows of
+        # each leaf (at most 2^depth leaves, so the values travel as a literal map).
+        leaf = vector_to_array(F.col("_leaf"))[0].cast("int")
+        stats = tree.transform(cur.filter(fit_rows)).groupBy(leaf.alias("k")).agg(
+            F.sum(y - p).alias("g"), F.sum(w).alias("h")).collect()
+        values = F.create_map(*[v for row in stats for v in (F.lit(row.k), F.lit(row.g / (row.h + reg_lambda)))])
+        nxt = tree.transform(cur).withColumn(
+            "margin", F.col("margin") + rate * F.coalesce(F.element_at(values, leaf), F.lit(0.0))) \
             .select(*keep, "margin").persist()
         out = eval_loss(nxt, "margin")
         losses.append(out.loss)
