@@ -165,8 +165,11 @@ def claims_logistic_cv(spark: SparkSession, data_dir: str, folds: int = 10, seed
     n = full_row.n
 
     def fold_losses(k):
+        held = data.filter(F.col("fold") == k)
+        if held.limit(1).count() == 0:
+            return 0.0, 0.0
         model = lr.fit(data.filter(F.col("fold") != k))
-        h = loss(model, data.filter(F.col("fold") == k))
+        h = loss(model, held)
         return h.l * h.n / n, loss(model, data).l * h.n / n
 
     # Fold models are independent: fit them as concurrent Spark jobs.
