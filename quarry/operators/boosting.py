@@ -32,7 +32,7 @@ def _sigmoid(f):
 def boost_logistic(rows: DataFrame, role_col: str, label_col: str = "label", features_col: str = "features",
                    rounds: int = 1200, rate: float = 0.01, depth: int = 10, row_rate: float = 0.8,
                    col_rate: float = 0.8, min_child_weight: float = 1.0, reg_lambda: float = 1.0, seed: int = 1,
-                   checkpoint_every: int = 10, rows_per_partition: int = 200_000) -> tuple[DataFrame, list[float], float]:
+                   checkpoint_every: int = 5, rows_per_partition: int = 200_000) -> tuple[DataFrame, list[float], float]:
     """Boost on rows whose ``role_col`` is "fit"; also track "eval" rows (log loss after every
     round) and carry any other rows along for scoring.
 
@@ -47,6 +47,9 @@ def boost_logistic(rows: DataFrame, role_col: str, label_col: str = "label", fea
     # Partitions proportional to the rows: every round runs about a dozen small jobs, so tiny
     # inputs should not pay for many tasks, and large ones still spread over the cluster.
     rows = rows.repartition(max(1, math.ceil(stats.n / rows_per_partition)))
+    # Start from a checkpoint: the input's own plan is not re-run after a failure, and the plan
+    # of every round stays small (each cached round's plan description embeds the previous one).
+    rows = rows.checkpoint(eager=True)
     ybar = min(max(stats.ybar, 1e-6), 1 - 1e-6)
     f0 = math.log(ybar / (1 - ybar))
     y = F.col(label_col)
@@ -93,7 +96,8 @@ def boost_logistic(rows: DataFrame, role_col: str, label_col: str = "label", fea
         if (r + 1) % checkpoint_every == 0 or r + 1 == rounds:
             cut = cur.checkpoint(eager=True).persist()
             cut.count()
-            for old in window:
+            # Newest first, so no cached round is left depending on a released one.
+            for old in reversed(window):
                 old.unpersist()
             window = [cut]
             cur = cut
