@@ -81,11 +81,11 @@ def best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     while hop.where(F.col("up").isNotNull()).limit(1).count():
         above = hop.select(F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"),
                            F.col("depth").alias("depth2"))
-        # total covers the node up to, but without, the node that ``up`` names.
-        hop = written(hop.join(above, "up", "left").select(
-            "tree", "node", F.col("up2").alias("up"),
-            (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth")), "paths")
+        # total covers the node up to, but without, the node that ``up`` names. Nodes that reach a root rest.
+        moved = hop.where(F.col("up").isNotNull()).join(above, "up").select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.col("total2")).alias("total"),
+            (F.col("depth") + F.col("depth2")).alias("depth"))
+        hop = written(hop.where(F.col("up").isNull()).unionByName(moved), "paths")
         hops.append(hop)
     inner = hops[0].where(F.col("up").isNotNull()).select(F.col("up").alias("node")).distinct()
     rank = Window.partitionBy("tree").orderBy(F.desc("total"), "node")
