@@ -20,6 +20,10 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # Separators that Python counts as white space and the tokenizers do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORD_START = re.compile(r" (?=\S)")
+# The byte-level vocabulary's pieces, for texts of ASCII and Latin letters, where both sides agree on classes.
+_UNUSUAL = re.compile("[^\x00-\x1b\x20-\x7e\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
+_LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+_PIECE = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
 
 
 def open_tokenizer(folder: str | None, name: str):
@@ -61,11 +65,26 @@ class ByteEncoder:
     def __init__(self, folder: str | None = None):
         self.tokenizer = open_tokenizer(folder, BYTE_VOCABULARY)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.spaced = _Memo(lambda s: self.whole(" " + s))
+        self.pieces = _Memo(self.piece)
+        self.spaced = _Memo(self.stretch)
+        # A byte-level model reads bytes as characters: visible Latin-1 stands for itself, the rest follows from 256 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        hidden = iter(range(256, 512))
+        self.alphabet = {b: chr(b) if b in visible else chr(next(hidden)) for b in range(256)}
 
     def whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def piece(self, piece: str) -> bytes:
+        return _packed([t.id for t in self.tokenizer.model.tokenize(
+            piece.encode().decode("latin-1").translate(self.alphabet))])
+
+    def stretch(self, text: str) -> bytes:
+        text = " " + text
+        if _UNUSUAL.search(text):
+            return self.whole(text)
+        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
         if _SEPARATORS.search(text) or any(s in text for s in self.special):
