@@ -119,14 +119,17 @@ def language_mixture(raw: np.ndarray, starts: np.ndarray, table: np.ndarray, ste
     return best
 
 
-def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
+def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray, carry: tuple[str, ...] = ()) -> DataFrame:
     """Predict the language of every whole text of (doc_id, text).
 
     Returns doc_id, lang_pred (the language with the largest share), score (that share), and
     languages, the chosen set by falling share. Texts that are null or have no letter are "und"
-    with score 0, and so is every text if no language could be learned.
+    with score 0, and so is every text if no language could be learned. Columns named in ``carry``
+    come along under their names with "_" before them.
     """
-    schema = "doc_id long, lang_pred string, score double, languages array<string>"
+    kept = docs.select("doc_id", "text", *[F.col(c).alias(f"_{c}") for c in carry])
+    schema = ", ".join(["doc_id long, lang_pred string, score double, languages array<string>",
+                        *(f"`{n}` {t}" for n, t in kept.dtypes[2:])])
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,9 +153,10 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) ->
                         sets[i] = [names[j] for j in order if s[j] > 1e-6]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[first:end], pa.array(pred), pa.array(score, pa.float64()),
-                     pa.array(sets, pa.list_(pa.string()))], names=["doc_id", "lang_pred", "score", "languages"])
+                     pa.array(sets, pa.list_(pa.string())), *(batch.column(f"_{c}")[first:end] for c in carry)],
+                    names=["doc_id", "lang_pred", "score", "languages", *(f"_{c}" for c in carry)])
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return kept.mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

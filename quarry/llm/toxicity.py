@@ -98,7 +98,7 @@ def learn_lexicon(sample: DataFrame, least_contexts: int = 5, least_odds: float
 
 
 def with_features(df: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    """Replace ``text`` by its feature vector; the other columns must be doc_id and, if there, toxic."""
+    """Replace ``text`` by its feature vector, ``features``; other columns stay."""
     others = [c for c in df.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,23 +109,25 @@ def with_features(df: DataFrame, lexicon: dict[str, float]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in others), pa.array(found, pa.list_(pa.float64()))],
                                                  names=[*others, "f"])
 
-    schema = ", ".join([*(f"{c} {t}" for c, t in df.drop("text").dtypes), "f array<double>"])
+    schema = ", ".join([*(f"`{c}` {t}" for c, t in df.drop("text").dtypes), "f array<double>"])
     return df.mapInArrow(run, schema).withColumn("features", array_to_vector("f")).drop("f")
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text) for toxicity as ``labels`` (doc_id, toxic) mark it.
 
     Three quarters of the labelled sample fit the trees; the rest calibrates their margin. A
     thousandth of the score is the margin itself, which ranks texts inside a calibration step.
     Null texts count as empty. With one class or no labels, every score is that class's share.
-    Returns doc_id, score (0 to 1) and predicted.
+    Returns doc_id, score (0 to 1), predicted, and the columns of ``carry`` with "_" before their names.
     """
+    carried = [F.col(c).alias(f"_{c}") for c in carry]
+    names = [f"_{c}" for c in carry]
     sample = written(labelled_sample(docs, labels), "labelled")
     classes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     if len(classes) < 2:
         share = float(max(classes, default=0))
-        return docs.select("doc_id", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
+        return docs.select("doc_id", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"), *carried)
     lexicon = learn_lexicon(sample)
     known = written(with_features(sample, lexicon).withColumn(
         "fit", F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) > 0).coalesce(4), "features")
@@ -140,9 +142,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     steps = IsotonicRegression(featuresCol="margin", labelCol="toxic", predictionCol="calibrated").fit(
         margin(rest).select("margin", F.col("toxic").cast("double").alias("toxic")))
-    scored = steps.transform(margin(with_features(docs.select("doc_id", "text"), lexicon)))
+    scored = steps.transform(margin(with_features(docs.select("doc_id", "text", *carried), lexicon)))
     score = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 0.999 * F.col("calibrated") + 0.001 * F.col("margin")))
-    return scored.select("doc_id", score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return scored.select("doc_id", score.alias("score"), *names).select(
+        "doc_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), *names)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
