@@ -25,6 +25,11 @@ def _need(n: int) -> int:
     return -(-3 * n // 4)
 
 
+def _common(n: int) -> int:
+    """Prefixes reach this many shingles beyond the shortest possible one, so matching sets share as many of them."""
+    return 1 + n // 25
+
+
 def _digests(docs: DataFrame) -> DataFrame:
     """Per document its set size, two sums that identify the set, and a bitmap; per task a slice of shingle counts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +75,7 @@ def _frequencies(digests: DataFrame) -> np.ndarray:
     return np.concatenate([np.frombuffer(p["counts"], np.int64) for p in sorted(parts, key=lambda p: p["slice"])])
 
 
-def choose_boundary(sizes: dict[int, int], list_length: float, largest: int = 40) -> int:
+def choose_boundary(sizes: dict[int, int], list_length: float, largest: int = 32) -> int:
     """The largest light set size: where pairs of prefix shingles cost less than scanning single shingles' lists."""
     def cost(x: int) -> float:
         total = 0.0
@@ -103,10 +108,11 @@ def _postings(docs: DataFrame, counts: np.ndarray, boundary: int) -> DataFrame:
                     if not n or ids[first + i] is None:
                         continue
                     rank = (shared.value[s >> np.uint64(44)] << np.uint64(40)) | (s & np.uint64((1 << 40) - 1))
-                    ordered = s[np.argsort(rank, kind="stable")[:n - _need(n) + 2]]
-                    keys = [ordered[:n - _need(n) + 1]] if n > 0.75 * boundary else []
+                    ordered = s[np.argsort(rank, kind="stable")[:n - _need(n) + 1 + _common(n)]]
+                    keys = [ordered[:n - _need(n) + _common(n)]] if n > 0.75 * boundary else []
                     singles = len(keys[0]) if keys else 0
-                    if n <= boundary and len(ordered) > 1:
+                    if n <= boundary and n - _need(n) + 2 <= len(s):
+                        ordered = ordered[:n - _need(n) + 2]
                         a, b = np.array(list(combinations(range(len(ordered)), 2))).T
                         keys.append(mix(np.minimum(ordered[a], ordered[b]) * np.uint64(3) + np.maximum(ordered[a], ordered[b])))
                     for column, value in zip(out, (ids[first + i], n, s.sum(dtype=np.uint64).astype(np.int64),
@@ -133,6 +139,13 @@ def _possible(n, at, m, bt):
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * shared >= 3 * (n + m))
 
 
+def _promising(lists: DataFrame) -> DataFrame:
+    """Only members that share enough keys with anyone at all: a partner has at least 3/4 of a set's size."""
+    enough = 1 + F.floor(F.ceil(F.col("n") * 0.75) / 25)
+    ids = lists.groupBy("id", "n").count().where(F.col("count") >= enough).select("id")
+    return lists.join(ids, "id", "left_semi")
+
+
 def _hub_pairs(lists: DataFrame) -> DataFrame:
     """Compare every member of a list with the list's first members; (a, b) once per pair."""
     order = Window.partitionBy("key").orderBy("turn", "id")
@@ -229,6 +242,7 @@ def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
     lists = written(_postings(docs, counts, boundary).withColumn("turn", F.xxhash64("id")).withColumns({
         "place": F.row_number().over(turn), "_next": F.lead("id").over(turn)}).where(
         (F.col("place") > 1) | F.col("_next").isNotNull()).drop("_next"), "lists")
+    lists = written(_promising(lists), "lists")
     pairs = written(_could_match(_hub_pairs(lists.withColumn("root", F.col("id"))), known), "pairs")
     long_lists = lists.where(F.col("place") > HUBS + 1).select("key").distinct()
     left = lists.join(long_lists, "key", "left_semi")
@@ -246,7 +260,7 @@ def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
         left = written(now.join(mixed, "key", "left_semi"), "left")
         if left.limit(1).count() == 0:
             break
-        unmet = left.where(F.col("place") > done * HUBS)
+        unmet = _promising(left.where(F.col("place") > done * HUBS))
         if done <= hub_rounds:
             more = _hub_pairs(unmet)
         else:
