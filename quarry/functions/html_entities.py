@@ -30,7 +30,8 @@ def decode_entities(text: Column) -> Column:
     named = _named_map()
 
     def piece(p: Column) -> Column:
-        digits = F.regexp_extract(p, r"^&#([0-9]+);$", 1)
+        # Without leading zeros, more than seven digits lie beyond the last code point.
+        digits = F.regexp_extract(p, r"^&#0*([0-9]+);$", 1)
         cp = F.when(F.length(digits) <= 7, digits.try_cast("long"))
         valid = cp.isNotNull() & (cp <= MAX_CODE_POINT) & ~cp.between(0xD800, 0xDFFF)
         as_char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")

@@ -12,12 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PHONE = r"(?:\(\d{3}\)[-. ]?|\d{3}[-. ])\d{3,4}[-. ]\d{4}"
-URL = r"https?://\S+"
+URL = r"https?://[^\s\p{Z}]+"
 _EYES = r"[:;=8]"
 _NOSE = r"[-o*']"
 _MOUTH = r"[)\](\[dDpP/:}{@|\\]"
 EMOTICON = rf"{_EYES}{_NOSE}?{_MOUTH}|{_MOUTH}{_NOSE}?{_EYES}|<3"
-HTML_TAG = r"<[^\s>]+>"
+HTML_TAG = r"<[^\s\p{Z}>]+>"
 MENTION_OR_TAG = r"[@#][\p{L}\p{N}_]+"
 JOINED_WORD = r"\p{L}+(?:['-]\p{L}+)+"
 NUMBER = r"\d+(?:[,.]\d+)+"

@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import IntegralType, NumericType, StringType
 
 from quarry.operators.clean import is_missing
 
@@ -42,7 +42,9 @@ def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), bl
         items.append(F.struct(
             F.lit(c).alias("col"),
             (F.lit(None).cast("double") if is_str else F.col(f"`{c}`").cast("double")).alias("num"),
-            (F.col(f"`{c}`") if is_str else F.lit(None).cast("string")).alias("str"),
+            # Integers also travel as text: doubles would merge large ones.
+            (F.col(f"`{c}`").cast("string") if is_str or isinstance(typ, IntegralType)
+             else F.lit(None).cast("string")).alias("str"),
             miss.alias("missing")))
     return df.select(*keep, F.explode(F.array(*items)).alias("_v")).select(*keep, "_v.*")
 
@@ -81,12 +83,15 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     cols = list(cols)
     p = len(cols)
+    # Sums around the column means keep columns with a large mean exact; correlations don't change.
+    means = df.agg(*[F.avg(F.col(f"`{c}`").cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    centre = np.array([0.0 if m is None or not np.isfinite(m) else m for m in means])
     iu = np.triu_indices(p, 1)
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = None
         for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - centre
             m = ~np.isnan(x)
             x0 = np.where(m, x, 0.0)
             mf = m.astype("float64")

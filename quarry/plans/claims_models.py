@@ -97,7 +97,7 @@ def claims_learning_curve(spark: SparkSession, data_dir: str, rounds: int = 1200
 def _forest(seed: int = 1, trees: int = 100, mtry: int = 10) -> RandomForestClassifier:
     return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
                                   featureSubsetStrategy=str(mtry), bootstrap=False, subsamplingRate=0.632,
-                                  maxDepth=30, minInstancesPerNode=1, seed=seed)
+                                  maxDepth=30, minInstancesPerNode=5, seed=seed)
 
 
 def _forest_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

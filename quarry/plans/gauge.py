@@ -141,7 +141,7 @@ def gauge_predict_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = _calibration(levels, ["gauge_id"]).filter(F.col("q") >= 3)
     j = levels.join(fit, "gauge_id")
     fitted = F.col("intercept") + F.col("slope") * F.col("lm")
-    h = 1 / F.col("q") + (F.col("lm") - F.col("mean_lm")) ** 2 / F.col("sxx_lm")
+    h = 1 / F.col("q") + F.try_divide((F.col("lm") - F.col("mean_lm")) ** 2, F.col("sxx_lm"))
     ts = F.col("tq") * F.col("sigma")
     return j.select("gauge_id", "density", fitted.alias("fitted"),
                     (fitted - ts * F.sqrt(h)).alias("conf_low"), (fitted + ts * F.sqrt(h)).alias("conf_high"),
@@ -160,7 +160,7 @@ def gauge_holdout_coverage(spark: SparkSession, data_dir: str, held_out: list[fl
     target = levels.select("gauge_id", F.col("density").alias("held_out"), "lm")
     j = fit.join(target, ["gauge_id", "held_out"])
     pred = F.col("intercept") + F.col("slope") * F.col("lm")
-    h = 1 / F.col("q") + (F.col("lm") - F.col("mean_lm")) ** 2 / F.col("sxx_lm")
+    h = 1 / F.col("q") + F.try_divide((F.col("lm") - F.col("mean_lm")) ** 2, F.col("sxx_lm"))
     half = F.col("tq") * F.col("sigma") * F.sqrt(h)
     out = j.select("gauge_id", "held_out", pred.alias("predicted"), (pred - half).alias("conf_low"),
                    (pred + half).alias("conf_high"))

@@ -145,7 +145,7 @@ def chi2_table(classes: DataFrame, n_classes: int) -> DataFrame:
     t = t.select("genome_id", F.col("cls").cast("int"), F.col("low").cast("double"), F.col("high").cast("double"),
                  o.cast("long").alias("observed"), e.alias("expected"),
                  ((o - e) / F.sqrt(e)).alias("pearson"),
-                 ((o - e) / F.sqrt(e * (1 - e / F.col("_total")))).alias("std_resid"),
+                 F.try_divide(o - e, F.sqrt(e * (1 - e / F.col("_total")))).alias("std_resid"),
                  "chi2", F.lit(n_classes - 1).alias("df"))
     return t.withColumn("p_value", chi2_upper_p(F.col("chi2"), F.col("df")))
 
@@ -179,9 +179,21 @@ def _poisson_cdf(k: int, lam: Column) -> Column:
     return acc
 
 
+def _poisson_tail(k: int, lam: Column, terms: int = 40) -> Column:
+    """P(X >= k) as a sum of its terms, which stays exact where 1 - cdf would round to nothing."""
+    term = F.exp(-lam)
+    for j in range(1, k + 1):
+        term = term * lam / j
+    acc = term
+    for j in range(k + 1, k + terms):
+        term = term * lam / j
+        acc = acc + term
+    return acc
+
+
 def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_WIDTH) -> DataFrame:
     """Chi-square test of per-interval counts against Poisson(mean count), classes <=2, 3..7, >=8
-    (genomes with at least 7 intervals)."""
+    (genomes with at least 7 intervals). An expectation too small for a double counts as 1e-290."""
     iv = site_interval_counts(spark, data_dir, width)
     stats = iv.groupBy("genome_id").agg(F.count(F.lit(1)).alias("_B"), F.avg("n").alias("_lam"))
     cls = (F.least(F.greatest(F.col("n") - 1, F.lit(1)), F.lit(7))).cast("int")
@@ -189,6 +201,7 @@ def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_W
     grid = stats.filter(F.col("_B") >= 7).select("*", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("cls"))
     lam = F.col("_lam")
     prob = F.when(F.col("cls") == 1, _poisson_cdf(2, lam)) \
+        .when((F.col("cls") == 7) & (lam < 4), _poisson_tail(8, lam)) \
         .when(F.col("cls") == 7, 1 - _poisson_cdf(7, lam))
     for c in range(2, 7):
         k = c + 1
@@ -198,7 +211,7 @@ def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_W
     low = F.when(F.col("cls") == 1, F.lit(None)).otherwise(F.col("cls") + 1)
     high = F.when(F.col("cls") == 7, F.lit(None)).otherwise(F.greatest(F.col("cls") + 1, F.lit(2)))
     out = full.select("genome_id", "cls", low.alias("low"), high.alias("high"), "observed",
-                      (F.col("_B") * prob).alias("expected"))
+                      F.greatest(F.col("_B") * prob, F.lit(1e-290)).alias("expected"))
     return chi2_table(out, 7)
 
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# An ISO 8601 instant: date, time and offset.
+INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+
 POST_COLUMNS = ["line_id", "post_id", "user_id", "created_at", "text", "file_name"]
 
 
@@ -19,7 +22,12 @@ def _type_of(path: str) -> F.Column:
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """All lines with parsed fields and a ``reason`` that is null for valid posts."""
-    j = lines.select("line_id", "file_name", "value", F.expr("try_parse_json(value)").alias("_j"))
+    # The parser ignores text after the first value. Inside a list, followed by a 0, only a line that
+    # is one value and nothing else leaves the 0 in second and last place.
+    listed = lines.select("line_id", "file_name", "value", F.expr("try_parse_json('[' || value || ',0]')").alias("_l"))
+    whole = F.expr("try_variant_get(_l, '$[1]', 'int') = 0 and variant_get(_l, '$[2]', 'variant') is null")
+    j = listed.select("line_id", "file_name", "value",
+                      F.when(whole, F.expr("variant_get(_l, '$[0]', 'variant')")).alias("_j"))
     # Field paths only resolve inside objects, so a non-object line fails the user and text checks
     # without computing the schema of the whole line.
     user = F.expr("variant_get(_j, '$.user', 'variant')")
@@ -34,7 +42,7 @@ def parse_post_lines(lines: DataFrame) -> DataFrame:
         F.col("line_id"), F.col("file_name"),
         F.expr("variant_get(_j, '$.id_str', 'string')").alias("post_id"),
         F.expr("variant_get(_j, '$.user.id_str', 'string')").alias("user_id"),
-        created.try_cast("timestamp").alias("created_at"),
+        F.when(created.rlike(INSTANT), created.try_cast("timestamp")).alias("created_at"),
         F.expr("variant_get(_j, '$.text', 'string')").alias("text"),
         reason.alias("reason"))
     # The fields leave through a one-element generator: a later filter on ``reason`` cannot be

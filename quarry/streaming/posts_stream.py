@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.posts import DEFAULT_GROUP, with_groups
 from quarry.session import fresh_path
 from quarry.sources import posts as src
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 from quarry.functions.html_entities import decode_entities
 from quarry.functions.post_tokens import tokenize
 
@@ -39,6 +39,15 @@ def read_post_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.
     return reader.parquet(folder)
 
 
+def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post line table as a stream, whether it is one file or a folder of files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "post_lines"))
+    status = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path)
+    # A file source watches folders, so a single file is picked out of its folder by name.
+    return read_post_line_stream(spark, data_dir, path.getName()) if status.isFile() else \
+        read_post_line_stream(spark, path.toString())
+
+
 def _epoch_writer(out_dir: str, split_invalid: bool):
     def write(batch: DataFrame, epoch_id: int) -> None:
         parsed = batch.persist()
@@ -87,7 +96,7 @@ def _run_to_end(query: StreamingQuery) -> None:
 def stream_posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the post lines of ``data_dir`` as a stream until caught up; return the posts table."""
     run = fresh_path(spark, "stream_posts_ingest")
-    lines = read_post_line_stream(spark, data_dir, "post_lines.parquet")
+    lines = _table_stream(spark, data_dir)
     _run_to_end(start_posts_ingest(lines, os.path.join(run, "out"), os.path.join(run, "checkpoint")))
     return read_ingested_posts(spark, os.path.join(run, "out"))
 
@@ -139,7 +148,7 @@ def utc_hour(ts: F.Column) -> F.Column:
 def stream_group_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the token counts stream over ``data_dir`` until caught up; return the final counts."""
     run = fresh_path(spark, "stream_group_token_counts")
-    lines = read_post_line_stream(spark, data_dir, "post_lines.parquet")
+    lines = _table_stream(spark, data_dir)
     counts = group_token_counts_stream(lines, read_table(spark, data_dir, "user_groups"))
     _run_to_end(start_running_counts(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint")))
     return read_latest(spark, os.path.join(run, "out"), ["group_id", "token"], "n_posts")
@@ -148,7 +157,7 @@ def stream_group_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_group_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly posts stream over ``data_dir`` until caught up; return the final counts."""
     run = fresh_path(spark, "stream_hourly_group_posts")
-    lines = read_post_line_stream(spark, data_dir, "post_lines.parquet")
+    lines = _table_stream(spark, data_dir)
     counts = hourly_group_posts_stream(lines, read_table(spark, data_dir, "user_groups"))
     _run_to_end(start_running_counts(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint")))
     return read_latest(spark, os.path.join(run, "out"), ["hour", "group_id"], "n_posts")

@@ -62,7 +62,7 @@ def _decode(text):
             return " and "
         if s.startswith("&#"):
             n = int(s[2:-1])
-            return chr(n) if n <= 0x10FFFF and not 0xD800 <= n <= 0xDFFF and len(s) - 3 <= 7 else s
+            return chr(n) if n <= 0x10FFFF and not 0xD800 <= n <= 0xDFFF else s
         name = s[1:-1]
         return chr(name2codepoint[name]) if name in name2codepoint else s
     return regex.sub(r"&#[0-9]+;|&[A-Za-z][A-Za-z0-9]*;", piece, text)

@@ -69,3 +69,10 @@ def test_utc_hour_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got % 3600 == 0 and got == df.select(F.unix_seconds("t")).first()[0] - 47 * 60
+
+
+def test_streams_read_tables_of_many_files(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/post_lines.parquet")
+    lines.repartition(3).write.parquet(str(tmp_path / "post_lines.parquet"))
+    got = ps.stream_posts_ingest(spark, str(tmp_path))
+    assert got.count() == ps.stream_posts_ingest(spark, sf001).count() > 0
