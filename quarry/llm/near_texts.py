@@ -72,6 +72,8 @@ def _frequencies(digests: DataFrame) -> np.ndarray:
 
     parts = digests.where("slice is not null").select("slice", "counts").repartition(SLICES, "slice").mapInArrow(
         add, "slice int, counts binary").collect()
+    if not parts:
+        return np.zeros(COUNTERS, np.int64)
     return np.concatenate([np.frombuffer(p["counts"], np.int64) for p in sorted(parts, key=lambda p: p["slice"])])
 
 
