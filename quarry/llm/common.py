@@ -48,6 +48,14 @@ def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 1 << 20) ->
         first = end
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """True once every node either hangs on one smaller node or holds others, never both."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("e"))
+    ups = ends.groupBy("e.node").agg(F.sum("e.up").alias("ups"), F.min("e.up").alias("least"))
+    return ups.where("ups > 1 or (ups = 1 and least = 0)").agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Smallest id reachable from every node of the undirected edges ``(a, b)``: rows (node, root).
 
@@ -60,8 +68,7 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
     now = edges.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     now = written(now, name)
-    state = None
-    while True:
+    while not _only_stars(now):
         both = now.select("a", "b").unionAll(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
@@ -70,9 +77,5 @@ def connected_components(edges: DataFrame, name: str = "components") -> DataFram
             F.explode(F.array(F.struct(F.col("a"), F.col("m").alias("b")),
                               F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         now = written(small.select("e.*").where("a != b").distinct(), name)
-        seen = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if tuple(seen) == state:
-            break
-        state = tuple(seen)
     roots = now.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionAll(now.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())

@@ -273,8 +273,8 @@ def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
                 F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
         found = written(_links(_could_match(more, known), sets), "edges")
         if found.limit(1).count():
-            edges = edges.unionAll(found)
-            roots = connected_components(edges)
+            # The components so far, as stars, stand for all earlier links.
+            roots = connected_components(found.unionAll(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     first = known.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")).join(roots, "node", "left").select(
         "s1", "s2", F.coalesce("root", "node").alias("component_id"))
     linked = known.select("doc_id", "s1", "s2").join(first, ["s1", "s2"]).select("doc_id", "component_id")
