@@ -36,6 +36,9 @@ _F = [1.0, 0.59983220655588793769, 0.13692988092273580531, 0.0148753612908506148
       2.04426310338993978564e-15]
 
 
+MAX_TERMS = 10_000_000  # of a series or continued fraction; reaching it is an error, never a result
+
+
 def _poly(coefs: list[float], x: Column) -> Column:
     acc = F.lit(coefs[-1])
     for c in reversed(coefs[:-1]):
@@ -69,7 +72,7 @@ def _betacf(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > tiny else tiny)
     h = d
-    for m in range(1, 400):
+    for m in range(1, MAX_TERMS):
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -85,8 +88,17 @@ def _betacf(a: float, b: float, x: float) -> float:
         delta = d * c
         h *= delta
         if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+            return h
+    raise ArithmeticError(f"incomplete beta function did not converge for a={a}, b={b}, x={x}")
+
+
+def _log_gamma_ratio(a: float, b: float) -> float:
+    """ln(gamma(a + b) / gamma(a)); for large ``a`` from Stirling's series, whose large terms cancel exactly."""
+    if a < 100.0:
+        return math.lgamma(a + b) - math.lgamma(a)
+    c = a + b
+    return ((a - 0.5) * math.log1p(b / a) + b * (math.log(c) - 1.0)
+            + (1.0 / c - 1.0 / a) / 12.0 - (c ** -3 - a ** -3) / 360.0)
 
 
 def betainc(a: float, b: float, x: float) -> float:
@@ -95,7 +107,8 @@ def betainc(a: float, b: float, x: float) -> float:
         return 0.0
     if x >= 1.0:
         return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
+    large, small = max(a, b), min(a, b)
+    lbt = _log_gamma_ratio(large, small) - math.lgamma(small) + a * math.log(x) + b * math.log1p(-x)
     if x < (a + 1.0) / (a + b + 2.0):
         return math.exp(lbt) * _betacf(a, b, x) / a
     return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
@@ -109,19 +122,19 @@ def gammaincc(a: float, x: float) -> float:
     if x < a + 1.0:
         term = total = 1.0 / a
         ap = a
-        for _ in range(10000):
+        for _ in range(MAX_TERMS):
             ap += 1.0
             term *= x / ap
             total += term
             if abs(term) < abs(total) * 1e-16:
-                break
-        return 1.0 - total * math.exp(-x + a * math.log(x) - lg)
+                return 1.0 - total * math.exp(-x + a * math.log(x) - lg)
+        raise ArithmeticError(f"incomplete gamma function did not converge for a={a}, x={x}")
     tiny = 1e-300
     b = x + 1.0 - a
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in range(1, MAX_TERMS):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -130,9 +143,9 @@ def gammaincc(a: float, x: float) -> float:
         c = c if abs(c) > tiny else tiny
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - lg) * h
+        if abs(delta - 1.0) < 1e-15:
+            return math.exp(-x + a * math.log(x) - lg) * h
+    raise ArithmeticError(f"incomplete gamma function did not converge for a={a}, x={x}")
 
 
 def t_sf2(t: float, df: float) -> float:
@@ -141,6 +154,9 @@ def t_sf2(t: float, df: float) -> float:
         return float("nan")
     if math.isinf(t):
         return 0.0
+    if df > 1e7:
+        # Here df / (df + t^2) is too close to 1 for a double; the normal form is off by about 1 / df^2 only.
+        return math.erfc(abs(t) * (1.0 - 0.25 / df) / math.sqrt(1.0 + t * t / (2.0 * df)) / math.sqrt(2.0))
     return betainc(df / 2.0, 0.5, df / (df + t * t))
 
 

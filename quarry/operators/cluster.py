@@ -141,6 +141,25 @@ def entropy_of_prefixes(labels: DataFrame, labels_col: str, runs: int) -> DataFr
         .select(F.col("i").cast("int"), "entropy")
 
 
+def run_labels(points: DataFrame, key_col: str, vec_col: str, centers: Centers) -> DataFrame:
+    """``key, labels``: each point's nearest cluster in every run (lowest cluster on ties)."""
+    import numpy as np
+    import pandas as pd
+
+    C = np.asarray(centers, dtype="float64")
+
+    def label(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            X = np.stack(pdf[vec_col].to_numpy()).astype("float64")
+            near = [((X[:, None, :] - run[None, :, :]) ** 2).sum(axis=2).argmin(axis=1) for run in C]
+            yield pd.DataFrame({key_col: pdf[key_col], "labels": list(np.stack(near, axis=1).astype("int32"))})
+
+    kind = points.schema[key_col].dataType.simpleString()
+    return points.select(key_col, vec_col).mapInPandas(label, f"{key_col} {kind}, labels array<int>")
+
+
 def lloyd_partials(points: DataFrame, vec_col: str, centers: Centers) -> DataFrame:
     """Per (run, cluster) sums for a Lloyd step of every run at once, as long rows
     ``(run, cluster, dim, v)``: ``dim`` -2 holds the number of assigned points, -1 their summed

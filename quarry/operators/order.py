@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1024
+RANK_RUN = 65_536  # ranks that one row is expanded to at most
 
 
 def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -92,5 +93,9 @@ def positions(df: DataFrame, by: list[str], value: str, buckets: int = DEFAULT_B
     Repeated values get consecutive ranks. Output: ``by..., i, value, n``.
     """
     cum = cumulative_counts(value_counts(df, by, value), by, value, buckets)
-    return cum.select(*by, F.explode(F.sequence(F.col("cum") - F.col("c") + 1, F.col("cum"))).alias("i"),
-                      value, "n")
+    # A value repeated very often is cut into runs of ranks first, which are spread over the tasks.
+    runs = cum.select(*by, value, "n", "cum", F.explode(
+        F.sequence(F.col("cum") - F.col("c") + 1, F.col("cum"), F.lit(RANK_RUN))).alias("_from"))
+    return runs.repartition(*by, "_from").select(
+        *by, F.explode(F.sequence("_from", F.least(F.col("_from") + (RANK_RUN - 1), F.col("cum")))).alias("i"),
+        value, "n")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cluster as km
+from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 
 MONTHS = 12
@@ -156,21 +157,44 @@ def fit_kmeans_runs(spark: SparkSession, points: DataFrame, k: int = K, runs: in
         points.unpersist()
 
 
-def station_kmeans_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Final centers of every run with cluster sizes, run cost and log2 cost summaries."""
-    points = station_vectors(spark, data_dir)
-    centers, moved, _ = fit_kmeans_runs(spark, points, **params)
+def _run_table(spark: SparkSession, points: DataFrame, centers: list, moved: list) -> DataFrame:
     _, _, sizes, costs = km.lloyd_from_partials(centers, km.lloyd_partials(points, "vec", centers).collect())
-    k = len(centers[0])
     grid = spark.createDataFrame(
         [(r, c, centers[r][c], float(moved[r]), int(sizes[(r, c)]), float(costs[r]))
-         for r in range(len(centers)) for c in range(k)],
+         for r in range(len(centers)) for c in range(len(centers[r]))],
         "run int, cluster int, center array<double>, moved double, n_points long, cost double")
     return with_log2_summary(grid.select("run", "cost").distinct()).join(grid.drop("cost"), "run")
 
 
-def station_kmeans_best_run(spark: SparkSession, data_dir: str, **params) -> DataFrame:
-    """Centers of the cheapest of the k-means runs (lowest run on ties), with sizes and cost."""
-    runs = station_kmeans_runs(spark, data_dir, **params)
+def station_kmeans_runs(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Final centers of every run with cluster sizes, run cost and log2 cost summaries."""
+    points = station_vectors(spark, data_dir)
+    centers, moved, _ = fit_kmeans_runs(spark, points, **params)
+    return _run_table(spark, points, centers, moved)
+
+
+def write_kmeans_runs(spark: SparkSession, data_dir: str, out_dir: str, **params) -> None:
+    """Fit all runs once and write them under ``out_dir`` as Parquet.
+
+    ``runs`` holds every run's centers, cluster sizes, cost and the log2 cost summaries; ``stability``
+    the entropy of the stations' joint labels over the first i runs; ``quarantine`` invalid stations.
+    """
+    points = station_vectors(spark, data_dir)
+    centers, moved, _ = fit_kmeans_runs(spark, points, **params)
+    _run_table(spark, points, centers, moved).write.mode("overwrite").parquet(f"{out_dir}/runs")
+    km.entropy_of_prefixes(km.run_labels(points, "station", "vec", centers), "labels", len(centers)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/stability")
+    station_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
+def station_kmeans_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Centers of the cheapest of the k-means runs (lowest run on ties), with sizes and cost.
+
+    All runs, their stability and the invalid stations are written under ``out_dir`` (by default a new
+    folder beside the session's checkpoints).
+    """
+    out_dir = out_dir or fresh_path(spark, "station_kmeans")
+    write_kmeans_runs(spark, data_dir, out_dir, **params)
+    runs = spark.read.parquet(f"{out_dir}/runs")
     best = runs.groupBy().agg(F.min(F.struct("cost", "run")).alias("b")).select(F.col("b.run").alias("run"))
     return runs.join(best, "run").select("run", "cluster", "center", F.col("n_points").cast("long"), "cost")

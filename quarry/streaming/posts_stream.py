@@ -1,15 +1,13 @@
-"""Streaming post ingest and running aggregates with Structured Streaming.
+"""Streaming post ingest with Structured Streaming, and counts over the posts ingested so far.
 
 Raw post lines are read as a file stream. Each micro-batch is written by ``foreachBatch`` into its
 own epoch folder with overwrite, so a batch replayed after a failure replaces its own output instead
 of duplicating it; the checkpoint records which offsets were committed, so a restarted query resumes
-after the last committed batch. Running aggregates use update mode and keep the latest value per
-key across epochs.
+after the last committed batch.
 
-De-duplication of re-delivered posts is exact: the posts table keeps the smallest line_id per post
-id when read, and the running counts drop repeated post ids with streaming state (kept without a
-watermark, because re-deliveries may arrive arbitrarily late; use the RocksDB state store for large
-key counts).
+A re-delivered post may arrive arbitrarily late and may differ from the first copy. The posts table
+keeps the smallest line_id per post id when read, and the counts are taken from that table, so they
+agree with it after every batch and the stream holds no state that grows with the number of posts.
 """
 
 from __future__ import annotations
@@ -20,12 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.posts import DEFAULT_GROUP, with_groups
+from quarry.plans.posts import DEFAULT_GROUP, distinct_post_tokens, with_groups
 from quarry.session import fresh_path
 from quarry.sources import posts as src
 from quarry.sources.tables import read_table, table_path
-from quarry.functions.html_entities import decode_entities
-from quarry.functions.post_tokens import tokenize
 
 POST_LINE_SCHEMA = "line_id bigint, file_name string, ingested_at timestamp, value string"
 
@@ -101,63 +97,29 @@ def stream_posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested_posts(spark, os.path.join(run, "out"))
 
 
-def _unique_posts(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    parsed = src.parse_post_lines(lines).filter(F.col("reason").isNull())
-    keyed = parsed.withColumn("_key", F.coalesce(F.col("post_id"), F.concat(F.lit("line:"), F.col("line_id").cast("string"))))
-    unique = keyed.dropDuplicates(["_key"])
-    return with_groups(unique, groups, DEFAULT_GROUP)
-
-
-def _upsert_writer(out_dir: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"epoch={epoch_id}"))
-    return write
-
-
-def start_running_counts(counts: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Run an aggregate in update mode, writing each epoch's changed rows to its own folder."""
-    return counts.writeStream.outputMode("update").foreachBatch(_upsert_writer(out_dir)) \
-        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-
-
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str], value: str) -> DataFrame:
-    """Latest value per key across epoch folders written by ``start_running_counts``."""
-    rows = spark.read.parquet(out_dir)
-    return rows.groupBy(*keys).agg(F.max_by(value, "epoch").alias(value))
-
+def utc_hour(ts: F.Column) -> F.Column:
+    """The UTC hour an instant falls in, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
 
-def group_token_counts_stream(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Streaming count of posts containing each token per group (each post once)."""
-    posts = _unique_posts(lines, groups)
-    toks = posts.select("group_id", F.explode(F.array_distinct(tokenize(decode_entities(F.col("text"))))).alias("token"))
-    return toks.groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("n_posts"))
 
+def group_token_counts(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Posts containing each token per group: group_id, token, n_posts."""
+    tokens = distinct_post_tokens(with_groups(posts, groups, DEFAULT_GROUP), ["group_id"])
+    return tokens.groupBy("group_id", "token").agg(F.count(F.lit(1)).alias("n_posts"))
 
-def hourly_group_posts_stream(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    """Streaming count of posts per creation hour (UTC) and group; late posts still update their hour."""
-    posts = _unique_posts(lines, groups).filter(F.col("created_at").isNotNull())
-    return posts.groupBy(utc_hour(F.col("created_at")).alias("hour"), "group_id") \
-        .agg(F.count(F.lit(1)).alias("n_posts"))
 
-
-def utc_hour(ts: F.Column) -> F.Column:
-    """The UTC hour an instant falls in, whatever the session time zone."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+def hourly_group_posts(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Posts per hour of creation (UTC) and group; posts without a creation time are left out."""
+    dated = with_groups(posts.filter(F.col("created_at").isNotNull()), groups, DEFAULT_GROUP)
+    return dated.groupBy(utc_hour(F.col("created_at")).alias("hour"), "group_id").agg(
+        F.count(F.lit(1)).alias("n_posts"))
 
 
 def stream_group_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the token counts stream over ``data_dir`` until caught up; return the final counts."""
-    run = fresh_path(spark, "stream_group_token_counts")
-    lines = _table_stream(spark, data_dir)
-    counts = group_token_counts_stream(lines, read_table(spark, data_dir, "user_groups"))
-    _run_to_end(start_running_counts(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint")))
-    return read_latest(spark, os.path.join(run, "out"), ["group_id", "token"], "n_posts")
+    """Ingest the post lines as a stream until caught up; return the posts per group and token."""
+    return group_token_counts(stream_posts_ingest(spark, data_dir), read_table(spark, data_dir, "user_groups"))
 
 
 def stream_hourly_group_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the hourly posts stream over ``data_dir`` until caught up; return the final counts."""
-    run = fresh_path(spark, "stream_hourly_group_posts")
-    lines = _table_stream(spark, data_dir)
-    counts = hourly_group_posts_stream(lines, read_table(spark, data_dir, "user_groups"))
-    _run_to_end(start_running_counts(counts, os.path.join(run, "out"), os.path.join(run, "checkpoint")))
-    return read_latest(spark, os.path.join(run, "out"), ["hour", "group_id"], "n_posts")
+    """Ingest the post lines as a stream until caught up; return the posts per hour and group."""
+    return hourly_group_posts(stream_posts_ingest(spark, data_dir), read_table(spark, data_dir, "user_groups"))

@@ -96,3 +96,17 @@ def test_log_spread_buckets_keep_exact_quantiles(spark):
     lo = xs[int(math.floor(h)) - 1]
     hi = xs[int(math.ceil(h)) - 1]
     assert math.isclose(got, lo + (h - math.floor(h)) * (hi - lo), rel_tol=1e-12)
+
+
+def test_student_quantile_approaches_the_normal_one():
+    from quarry.functions.distributions import t_ppf
+    assert abs(t_ppf(0.975, 1e12) - 1.959963984540) < 1e-9
+    assert abs(t_ppf(0.975, 29) - 2.045229642132704) < 1e-9
+
+
+def test_positions_of_a_value_repeated_very_often(spark):
+    from quarry.operators.order import positions
+    repeated = spark.range(200_000).select(F.lit(1).alias("g"), F.when(F.col("id") < 3, 1.0).otherwise(2.0).alias("v"))
+    got = positions(repeated, ["g"], "v").agg(F.count("*"), F.countDistinct("i"), F.min("i"), F.max("i"),
+                                              F.sum(F.when(F.col("v") == 1.0, F.col("i")))).first()
+    assert tuple(got) == (200_000, 200_000, 1, 200_000, 6)

@@ -76,3 +76,20 @@ def test_streams_read_tables_of_many_files(spark, sf001, tmp_path):
     lines.repartition(3).write.parquet(str(tmp_path / "post_lines.parquet"))
     got = ps.stream_posts_ingest(spark, str(tmp_path))
     assert got.count() == ps.stream_posts_ingest(spark, sf001).count() > 0
+
+
+def test_counts_use_the_first_copy_of_a_changed_post(spark, tmp_path):
+    """Made-up lines: a post delivered twice with different texts and times, the smaller line_id last."""
+    def line(text, hour):
+        return (f'{{"id_str": "p1", "created_at": "2026-03-01T{hour}:00:00+00:00", '
+                f'"user": {{"id_str": "u1"}}, "text": "{text}"}}')
+
+    for line_id, value in [(9, line("later copy", "11")), (2, line("first copy", "10"))]:
+        spark.createDataFrame([(line_id, "f", value)], "line_id long, file_name string, value string").select(
+            "line_id", "file_name", F.current_timestamp().alias("ingested_at"), "value").coalesce(1).write.mode(
+            "append").parquet(str(tmp_path / "post_lines.parquet"))
+    spark.createDataFrame([("u1", 3)], "user_id string, group_id int").write.parquet(str(tmp_path / "user_groups.parquet"))
+    tokens = ps.stream_group_token_counts(spark, str(tmp_path))
+    assert sorted(map(tuple, tokens.collect())) == [(3, "copy", 1), (3, "first", 1)]
+    hours = ps.stream_hourly_group_posts(spark, str(tmp_path)).select(F.unix_seconds("hour") % 86400, "n_posts")
+    assert [tuple(r) for r in hours.collect()] == [(36000, 1)]
