@@ -16,7 +16,7 @@ from quarry.sources.tables import read_table
 COUNTERS = 1 << 20   # cells of the frequency sketch, 4 MB whatever the input
 SLICES = 16
 BITS = 2048          # per document, for the overlap bound
-HUBS = 4             # members of a list that all others are compared with in one round
+HUBS = 4             # members of a list that all others are compared with first
 FILTER_BITS = 1 << 24
 
 
@@ -141,6 +141,12 @@ def _possible(n, at, m, bt):
     return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * shared >= 3 * (n + m))
 
 
+def _possible_from(n, at, m, bt):
+    """The same, if this is the first key that the two sets share: nothing before it counts."""
+    shared = F.when((at < 0) | (bt < 0), F.least(n, m)).otherwise(F.least(n - at, m - bt))
+    return (4 * F.least(n, m) >= 3 * F.greatest(n, m)) & (7 * shared >= 3 * (n + m))
+
+
 def _promising(lists: DataFrame) -> DataFrame:
     """Only members that share enough keys with anyone at all: a partner has at least 3/4 of a set's size."""
     enough = 1 + F.floor(F.ceil(F.col("n") * 0.75) / 25)
@@ -150,7 +156,7 @@ def _promising(lists: DataFrame) -> DataFrame:
 
 def _hub_pairs(lists: DataFrame) -> DataFrame:
     """Compare every member of a list with the list's first members; (a, b) once per pair."""
-    order = Window.partitionBy("key").orderBy("turn", "id")
+    order = Window.partitionBy("key").orderBy("id")
     so_far = order.rowsBetween(Window.unboundedPreceding, -1)
     hub = F.struct("id", "n", "at", "root")
     first = F.array(*[F.nth_value(hub, k + 1).over(so_far) for k in range(HUBS)])
@@ -221,14 +227,14 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(sides[0], "a").join(sides[1], "b").mapInArrow(check, "a long, b long")
 
 
-def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
+def near_duplicate_documents(docs: DataFrame) -> DataFrame:
     """Link all (doc_id, text) rows whose sets of five-word shingles have a Jaccard similarity of 0.75 or more.
 
     Equal sets are joined as one. Light sets meet through pairs of their rarest shingles, heavy
     sets through inverted lists of single ones; estimated costs set the boundary. Only components
-    are asked for, so the members of a list are first compared with a few of them, and from then on
-    only across components; what is left after ``hub_rounds`` is compared in full, so no link that
-    would join two components is lost. Returns doc_id, n_shingles and component_id, the smallest
+    are asked for, so the members of a list are first compared with a few of them, and then with all
+    members that belong to other components, at the first key that a pair shares; no link that would
+    join two components is lost. Returns doc_id, n_shingles and component_id, the smallest
     doc_id reachable by links. Documents without words link with nothing; rows without a doc_id
     link with nothing and have a null component.
     """
@@ -240,8 +246,8 @@ def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
     length = max(0.0, float((counts.astype(float) ** 2).sum()) / max(total, 1.0) - total / COUNTERS)
     sizes = {r["n"]: r["count"] for r in known.where("n <= 60").groupBy("n").count().collect()}
     boundary = choose_boundary(sizes, length)
-    turn = Window.partitionBy("key").orderBy("turn", "id")
-    lists = written(_postings(docs, counts, boundary).withColumn("turn", F.xxhash64("id")).withColumns({
+    turn = Window.partitionBy("key").orderBy("id")
+    lists = written(_postings(docs, counts, boundary).withColumns({
         "place": F.row_number().over(turn), "_next": F.lead("id").over(turn)}).where(
         (F.col("place") > 1) | F.col("_next").isNotNull()).drop("_next"), "lists")
     lists = written(_promising(lists), "lists")
@@ -252,29 +258,19 @@ def near_duplicate_documents(docs: DataFrame, hub_rounds: int = 3) -> DataFrame:
     sets = written(_sets_of(docs, ids), "sets")
     edges = written(_links(pairs, sets), "edges")
     roots = connected_components(edges)
-    for done in range(1, hub_rounds + 2):
-        # Lists in which every member has met all others, or all belong together, are finished.
-        now = left.drop("root").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn(
-            "root", F.coalesce("root", "id"))
-        mixed = now.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"),
-                                       F.max("place").alias("size")).where(
-            (F.col("lo") != F.col("hi")) & (F.col("size") > done * HUBS + 1)).select("key")
-        left = written(now.join(mixed, "key", "left_semi"), "left")
-        if left.limit(1).count() == 0:
-            break
-        unmet = _promising(left.where(F.col("place") > done * HUBS))
-        if done <= hub_rounds:
-            more = _hub_pairs(unmet)
-        else:
-            other = unmet.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "root")])
-            more = unmet.join(other, "key").where(
-                (F.col("id") < F.col("id_b")) & (F.col("root") != F.col("root_b"))
-                & _possible(F.col("n"), F.col("at"), F.col("n_b"), F.col("at_b"))).select(
-                F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
-        found = written(_links(_could_match(more, known), sets), "edges")
-        if found.limit(1).count():
-            # The components so far, as stars, stand for all earlier links.
-            roots = connected_components(found.unionAll(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    # Lists in which every member has met all others, or all belong together, are finished.
+    now = left.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    mixed = now.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi").select("key")
+    unmet = written(_promising(now.where(F.col("place") > HUBS).join(mixed, "key", "left_semi")), "unmet")
+    other = unmet.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "at", "root")])
+    more = unmet.join(other, "key").where(
+        (F.col("id") < F.col("id_b")) & (F.col("root") != F.col("root_b"))
+        & _possible_from(F.col("n"), F.col("at"), F.col("n_b"), F.col("at_b"))).select(
+        F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+    found = written(_links(_could_match(more, known), sets), "edges")
+    if found.limit(1).count():
+        # The components so far, as stars, stand for all earlier links.
+        roots = connected_components(found.unionAll(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     first = known.groupBy("s1", "s2").agg(F.min("doc_id").alias("node")).join(roots, "node", "left").select(
         "s1", "s2", F.coalesce("root", "node").alias("component_id"))
     linked = known.select("doc_id", "s1", "s2").join(first, ["s1", "s2"]).select("doc_id", "component_id")
