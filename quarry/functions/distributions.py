@@ -189,11 +189,24 @@ def chi2_sf(x: float, df: float) -> float:
     return gammaincc(df / 2.0, max(x, 0.0) / 2.0)
 
 
+def binomial_sf(k: float, n: float, p: float) -> float:
+    """P(X >= k) for ``n`` trials of probability ``p``, exact in the far tail, where 1 - cdf would round to nothing."""
+    if k <= 0:
+        return 1.0
+    return 0.0 if k > n else betainc(k, n - k + 1.0, p)
+
+
 def _vectorize(fn):
+    """Evaluate each distinct set of arguments of a batch once."""
     def apply(*cols: pd.Series) -> pd.Series:
-        out = [fn(*vals) if not any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals)
-               else float("nan") for vals in zip(*cols)]
-        return pd.Series(np.asarray(out, dtype="float64"))
+        known: dict[tuple, float] = {}
+        out = np.empty(len(cols[0]))
+        for i, vals in enumerate(zip(*cols)):
+            if vals not in known:
+                missing = any(v is None or (isinstance(v, float) and math.isnan(v)) for v in vals)
+                known[vals] = float("nan") if missing else fn(*vals)
+            out[i] = known[vals]
+        return pd.Series(out)
     return apply
 
 
@@ -212,6 +225,11 @@ def _chi2_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorize(chi2_sf)(x, df)
 
 
+@pandas_udf(DoubleType())
+def _binomial_udf(k: pd.Series, n: pd.Series, p: pd.Series) -> pd.Series:
+    return _vectorize(binomial_sf)(k, n, p)
+
+
 def _nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
@@ -232,3 +250,8 @@ def chi2_upper_p(x: Column, df: Column) -> Column:
     """Chi-square upper-tail p-value; null where x is null."""
     return F.when(x.isNull() | df.isNull(), F.lit(None).cast("double")) \
         .otherwise(_nan_to_null(_chi2_udf(x.cast("double"), df.cast("double"))))
+
+
+def binomial_upper_p(k: Column, n: Column, p: Column) -> Column:
+    """Probability of at least ``k`` successes in ``n`` trials of probability ``p``."""
+    return _nan_to_null(_binomial_udf(k.cast("double"), n.cast("double"), p.cast("double")))

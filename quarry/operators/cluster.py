@@ -131,14 +131,15 @@ def kmeans_pp_seeds(points: DataFrame, key_col: str, vec_col: str, k: int, runs:
 
 
 def entropy_of_prefixes(labels: DataFrame, labels_col: str, runs: int) -> DataFrame:
-    """For i = 1..runs, the entropy in bits of the points' joint labels over the first i runs."""
+    """For i = 1..runs, the groups of the points' joint labels over the first i runs and their entropy in bits."""
     pref = labels.select(F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("i"), labels_col) \
         .select("i", F.slice(labels_col, 1, F.col("i")).alias("prefix"))
-    counts = pref.groupBy("i", "prefix").agg(F.count(F.lit(1)).alias("c"))
-    tot = counts.groupBy("i").agg(F.sum("c").alias("_t"))
-    p = F.col("c") / F.col("_t")
-    return counts.join(tot, "i").groupBy("i").agg((-F.sum(p * F.log2(p))).alias("entropy")) \
-        .select(F.col("i").cast("int"), "entropy")
+    sizes = pref.groupBy("i", "prefix").agg(F.count(F.lit(1)).alias("c")).groupBy("i", "c").agg(F.count(F.lit(1)).alias("m"))
+    # Adding up equal groups together and in order keeps the entropy from falling by rounding alone.
+    found = sizes.groupBy("i").agg(F.sum("m").alias("n_groups"), F.sum(F.col("c") * F.col("m")).alias("_t"),
+                                   F.sort_array(F.collect_list(F.struct("c", "m"))).alias("s"))
+    part = lambda acc, s: acc - s["m"] * (s["c"] / F.col("_t")) * F.log2(s["c"] / F.col("_t"))
+    return found.select(F.col("i").cast("int"), "n_groups", F.aggregate("s", F.lit(0.0), part).alias("entropy"))
 
 
 def run_labels(points: DataFrame, key_col: str, vec_col: str, centers: Centers) -> DataFrame:

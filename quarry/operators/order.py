@@ -2,18 +2,26 @@
 
 Rank-based statistics (quartiles, hinges, Q-Q positions, lagged neighbours) normally need a window
 ordered over a whole group, which runs a group in one task. Here values are first collapsed to
-distinct ``(group, value, c)`` counts (map-side partial aggregation), then split into fixed value
-buckets per group: bucket totals give each bucket's rank offset, and the running count inside a
-bucket only ever sorts that bucket. Every stage is deterministic, so recomputing a lost partition
-gives the same ranks.
+distinct ``(group, value, c)`` counts (map-side partial aggregation) and sorted into ranges that
+Spark cuts at sampled quantiles, so every task gets about as many rows, however concentrated the
+values or the groups are. Each task adds up the counts of its own rows; a small table of range
+totals then shifts them to ranks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from quarry.session import shared_dir
 
-DEFAULT_BUCKETS = 1024
 RANK_RUN = 65_536  # ranks that one row is expanded to at most
 
 
@@ -22,37 +30,54 @@ def value_counts(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("c"))
 
 
-def cumulative_counts(vc: DataFrame, by: list[str], value: str, buckets: int = DEFAULT_BUCKETS,
-                      spread: str = "linear") -> DataFrame:
+def range_counts(vc: DataFrame, by: list[str], value: str) -> DataFrame:
+    """Distinct value counts in sorted ranges: adds ``part``, the range, and ``within``, the rows of the
+    group in this range up to and including the value.
+
+    The result is checkpointed: a lost range is read again instead of being cut anew elsewhere.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last, carried = TaskContext.get().partitionId(), None, 0
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            keys = [batch.column(k) for k in by]
+            same = np.ones(n, bool)
+            same[0] = last == [k[0].as_py() for k in keys]
+            for k in keys:
+                now, before = k.slice(1), k.slice(0, n - 1)
+                equal = pc.or_(pc.fill_null(pc.equal(now, before), False), pc.and_(pc.is_null(now), pc.is_null(before)))
+                same[1:] &= equal.to_numpy(zero_copy_only=False)
+            c = batch.column("c").to_numpy()
+            total = np.cumsum(c)
+            starts = np.flatnonzero(~same)
+            if same[0]:
+                starts = np.insert(starts, 0, 0)
+            within = total - np.repeat((total - c)[starts], np.diff(np.append(starts, n)))
+            if same[0]:
+                within[:starts[1] if len(starts) > 1 else n] += carried
+            last, carried = [k[n - 1].as_py() for k in keys], within[-1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(n, part, np.int32)), pa.array(within)],
+                                             names=[*batch.schema.names, "part", "within"])
+
+    shared_dir(vc.sparkSession)
+    schema = StructType([*vc.schema.fields, StructField("part", IntegerType()), StructField("within", LongType())])
+    return vc.repartitionByRange(*by, value).sortWithinPartitions(*by, value).mapInArrow(add, schema).checkpoint()
+
+
+def cumulative_counts(vc: DataFrame, by: list[str], value: str) -> DataFrame:
     """Add ``cum`` (rows with value <= this one) and ``n`` (group size) to distinct value counts.
 
-    ``vc`` holds one row per distinct ``(by..., value)`` with a count ``c``. Buckets split each
-    group's value range evenly; ``spread="log"`` splits sign(x) * ln(1 + |x|) instead, which keeps
-    heavy-tailed measurements from crowding into the first bucket (any increasing transform keeps
-    the ranks).
+    ``vc`` holds one row per distinct ``(by..., value)`` with a count ``c``. Rows with a null in ``by``
+    are left out.
     """
-    if spread == "log":
-        keyed = vc.withColumn("_t", F.signum(F.col(value)) * F.log1p(F.abs(F.col(value).cast("double"))))
-        return _cumulative(keyed, by, value, "_t", buckets).drop("_t")
-    return _cumulative(vc, by, value, value, buckets)
-
-
-def _cumulative(vc: DataFrame, by: list[str], value: str, key: str, buckets: int) -> DataFrame:
-    span = vc.groupBy(*by).agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    # Doubles, so that spans of 64-bit keys cannot overflow.
-    width = F.col("_hi").cast("double") - F.col("_lo").cast("double")
-    bucket = F.when(width <= 0, F.lit(0)).otherwise(
-        F.least(F.floor((F.col(key).cast("double") - F.col("_lo").cast("double")) / width * buckets),
-                F.lit(buckets - 1))).cast("int")
-    tagged = vc.join(span, by).withColumn("_b", bucket).drop("_lo", "_hi")
-    totals = tagged.groupBy(*by, "_b").agg(F.sum("c").alias("_bc"))
-    wb = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select(*by, "_b", (F.sum("_bc").over(wb) - F.col("_bc")).alias("_off"),
-                            F.sum("_bc").over(Window.partitionBy(*by)).alias("n"))
-    wv = Window.partitionBy(*by, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (tagged.join(offsets, by + ["_b"])
-            .withColumn("cum", F.col("_off") + F.sum("c").over(wv))
-            .drop("_b", "_off"))
+    ranges = range_counts(vc, by, value)
+    totals = ranges.groupBy(*by, "part").agg(F.max("within").alias("_in"))
+    before = Window.partitionBy(*by).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = totals.select(*by, "part", F.coalesce(F.sum("_in").over(before), F.lit(0)).alias("_shift"),
+                           F.sum("_in").over(Window.partitionBy(*by)).alias("n"))
+    return ranges.join(shifts, [*by, "part"]).withColumn("cum", F.col("_shift") + F.col("within")).drop("part", "within", "_shift")
 
 
 def value_at(value: str, position: Column) -> Column:
@@ -70,10 +95,9 @@ def quantile_type7(value: str, p: float) -> list[Column]:
     return [value_at(value, F.floor(h)), value_at(value, F.ceil(h))]
 
 
-def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
-              buckets: int = DEFAULT_BUCKETS, spread: str = "linear") -> DataFrame:
+def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float]) -> DataFrame:
     """Exact linear-interpolation quantiles (R type 7) per group: ``by..., n, <name>...``."""
-    cum = cumulative_counts(value_counts(df, by, value), by, value, buckets, spread)
+    cum = cumulative_counts(value_counts(df, by, value), by, value)
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
         lo, hi = quantile_type7(value, p)
@@ -87,12 +111,12 @@ def quantiles(df: DataFrame, by: list[str], value: str, probs: dict[str, float],
     return out
 
 
-def positions(df: DataFrame, by: list[str], value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def positions(df: DataFrame, by: list[str], value: str) -> DataFrame:
     """Every non-null value with its 1-based rank ``i`` in ascending order within its group.
 
     Repeated values get consecutive ranks. Output: ``by..., i, value, n``.
     """
-    cum = cumulative_counts(value_counts(df, by, value), by, value, buckets)
+    cum = cumulative_counts(value_counts(df, by, value), by, value)
     # A value repeated very often is cut into runs of ranks first, which are spread over the tasks.
     runs = cum.select(*by, value, "n", "cum", F.explode(
         F.sequence(F.col("cum") - F.col("c") + 1, F.col("cum"), F.lit(RANK_RUN))).alias("_from"))

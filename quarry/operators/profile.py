@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType
 
@@ -75,7 +75,7 @@ def missing_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -
 
 def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Sufficient statistics of every column pair a < b over rows where both are present:
-    ``a, b, n, sa, sb, saa, sbb, sab`` (column indexes into ``cols``).
+    ``a, b, ca, cb, n, sa, sb, saa, sbb, sab`` (column indexes into ``cols``; sums are around ca and cb).
 
     Each task folds its rows into p x p matrices with NumPy (one matrix product per statistic) and
     emits one partial row per pair; a grouped sum combines the tasks. The cost is one pass over the
@@ -100,20 +100,65 @@ def pairwise_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         if acc is None:
             return
         n, sx, sxx, sab = acc
-        yield pd.DataFrame({"a": iu[0], "b": iu[1], "n": n[iu], "sa": sx[iu], "sb": sx.T[iu],
-                            "saa": sxx[iu], "sbb": sxx.T[iu], "sab": sab[iu]})
+        yield pd.DataFrame({"a": iu[0], "b": iu[1], "ca": centre[iu[0]], "cb": centre[iu[1]], "n": n[iu], "sa": sx[iu],
+                            "sb": sx.T[iu], "saa": sxx[iu], "sbb": sxx.T[iu], "sab": sab[iu]})
 
-    schema = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double"
+    schema = ("a int, b int, ca double, cb double, n double, sa double, sb double, saa double, sbb double, "
+              "sab double")
     parts = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols]).mapInPandas(fold, schema)
-    return parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+    return parts.groupBy("a", "b", "ca", "cb").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
 
 
-def pearson_from_moments(m: DataFrame, rel_eps: float = 1e-12) -> Column:
-    """Pearson r from ``pairwise_moments``; null when n < 2 or a column is constant on the pairs."""
+def _exact_moments(df: DataFrame, cols: Sequence[str], pairs: list) -> DataFrame:
+    """Centred sums, and whether a column is constant, for the listed pairs alone: rows of a, b with the
+    means ma, mb over their common rows."""
+    a, b = (np.array([p[i] for p in pairs]) for i in (0, 1))
+    ma, mb = (np.array([p[i] for p in pairs]) for i in (2, 3))
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((3, len(pairs)))
+        low, high = np.full((2, len(pairs)), np.inf), np.full((2, len(pairs)), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            for k in range(len(pairs)):
+                both = x[:, [a[k], b[k]]]
+                both = both[~np.isnan(both).any(axis=1)]
+                if len(both):
+                    low[:, k], high[:, k] = np.minimum(low[:, k], both.min(axis=0)), np.maximum(high[:, k], both.max(axis=0))
+                    u, v = (both - (ma[k], mb[k])).T
+                    sums[:, k] += u @ u, v @ v, u @ v
+        yield pd.DataFrame({"a": a, "b": b, "va": sums[0], "vb": sums[1], "cov": sums[2],
+                            "la": low[0], "lb": low[1], "ha": high[0], "hb": high[1]})
+
+    schema = "a int, b int, va double, vb double, cov double, la double, lb double, ha double, hb double"
+    parts = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols]).mapInPandas(fold, schema)
+    return parts.groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("va", "vb", "cov")],
+        ((F.min("la") == F.max("ha")) | (F.min("lb") == F.max("hb"))).alias("constant"))
+
+
+def pairwise_correlations(df: DataFrame, cols: Sequence[str], doubtful: float = 1e-6) -> DataFrame:
+    """Pearson r of every column pair a < b over rows where both are present: ``a, b, n, r``.
+
+    r is null when n < 2 or a column is constant on the common rows. Where a column varies little
+    beside its distance from its overall mean, sums of squares cancel; those pairs are computed again
+    around their own means.
+    """
+    spark = df.sparkSession
+    m = pairwise_moments(df, cols)
     n = F.col("n")
-    va = n * F.col("saa") - F.col("sa") * F.col("sa")
-    vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
-    cov = n * F.col("sab") - F.col("sa") * F.col("sb")
-    const = (va <= rel_eps * n * F.col("saa")) | (vb <= rel_eps * n * F.col("sbb"))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
-    return F.when((n >= 2) & ~const, r)
+    va, vb = n * F.col("saa") - F.col("sa") ** 2, n * F.col("sbb") - F.col("sb") ** 2
+    # There are at most columns squared / 2 pairs, so they fit the driver whatever the number of rows.
+    found = m.select("a", "b", "n", va.alias("va"), vb.alias("vb"), (n * F.col("sab") - F.col("sa") * F.col("sb")).alias("cov"),
+                     ((n >= 2) & ((va <= doubtful * n * F.col("saa")) | (vb <= doubtful * n * F.col("sbb")))).alias("again"),
+                     (F.col("ca") + F.try_divide("sa", "n")).alias("ma"), (F.col("cb") + F.try_divide("sb", "n")).alias("mb")).collect()
+    exact = {}
+    again = [(r.a, r.b, r.ma, r.mb) for r in found if r.again]
+    if again:
+        exact = {(r.a, r.b): r for r in _exact_moments(df, cols, again).collect()}
+    out = []
+    for r in found:
+        s = exact.get((r.a, r.b), r)
+        varies = r.n >= 2 and not (r.again and s.constant) and s.va > 0 and s.vb > 0
+        out.append((r.a, r.b, int(r.n), max(-1.0, min(1.0, s.cov / s.va ** 0.5 / s.vb ** 0.5)) if varies else None))
+    return spark.createDataFrame(out, "a int, b int, n long, r double")

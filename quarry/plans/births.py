@@ -199,6 +199,35 @@ def births_resample_group_stats(spark: SparkSession, data_dir: str, trials: int
                         (100.0 * F.col("_low") / F.col("size")).alias("pct_low"))
 
 
+def births_adjusted_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth weight of smokers minus never-smokers, crude and within strata of income, education and gestation.
+
+    Only strata with both groups count; each weighs as much as it has births. Three confounders are
+    taken one by one and then all together, from one grouped pass of sums.
+    """
+    births = births_clean(spark, data_dir).filter(F.col("smoke").isin(0, 1) & F.col("wt").isNotNull())
+    short = (F.col("gestation") < SHORT_GESTATION_DAYS).cast("int")
+    none = F.lit(None).cast("int")
+    parts = {"inc": (F.col("inc"), none, none), "ed": (none, F.col("ed"), none), "gestation": (none, none, short),
+             "all": (F.col("inc"), F.col("ed"), short)}
+    used = {"inc": F.col("inc").isNotNull(), "ed": F.col("ed").isNotNull(), "gestation": short.isNotNull()}
+    used["all"] = used["inc"] & used["ed"] & used["gestation"]
+    strata = F.filter(F.array(*[F.struct(F.lit(name).alias("confounder"), *[v.alias(k) for k, v in zip("abc", values)],
+                                         used[name].alias("used")) for name, values in parts.items()]), lambda s: s["used"])
+    smokes = F.col("smoke") == 1
+    sums = births.select("smoke", "wt", F.explode(strata).alias("s")).groupBy("s").agg(
+        F.count_if(smokes).alias("n1"), F.count_if(~smokes).alias("n0"),
+        F.sum(F.when(smokes, F.col("wt"))).alias("w1"), F.sum(F.when(~smokes, F.col("wt"))).alias("w0"))
+    n = F.col("n1") + F.col("n0")
+    d = F.col("w1") / F.col("n1") - F.col("w0") / F.col("n0")
+    found = sums.filter("n1 > 0 and n0 > 0").groupBy("s.confounder").agg(
+        F.count(F.lit(1)).alias("n_strata"), F.sum(n).alias("n_births"),
+        (F.sum("w1") / F.sum("n1") - F.sum("w0") / F.sum("n0")).alias("crude_diff"),
+        (F.sum(n * d) / F.sum(n)).alias("adjusted_diff"))
+    names = spark.createDataFrame([(name,) for name in parts], "confounder string")
+    return names.join(found, "confounder", "left").fillna(0, ["n_strata", "n_births"])
+
+
 # DuckDB statements of the same results, used by the tests as independent checks.
 _SQL_COLUMNS = ["id", "pluralty", "outcome", "date", "gestation", "wt", "parity", "race", "age", "ed", "ht",
                 "drace", "dage", "ded", "dht", "dwt", "inc", "smoke", "time", "number"]
@@ -277,3 +306,22 @@ BIRTHS_MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS col, count(*) AS n_rows, count(*) - count(\"{c}\") AS n_missing, "
     f"(count(*) - count(\"{c}\")) / count(*) AS missing_fraction FROM ({BIRTHS_CLEAN_SQL})"
     for c in _SQL_COLUMNS if c != "id")
+
+
+BIRTHS_ADJUSTED_DIFFERENCE_SQL = f"""
+WITH b AS (SELECT inc, ed, gestation < 259 AS short, smoke, CAST(wt AS DOUBLE) AS wt FROM ({BIRTHS_CLEAN_SQL})
+           WHERE smoke IN (0, 1) AND wt IS NOT NULL),
+c AS (SELECT 'inc' AS confounder, CAST(inc AS VARCHAR) AS s, smoke, wt FROM b WHERE inc IS NOT NULL
+      UNION ALL SELECT 'ed', CAST(ed AS VARCHAR), smoke, wt FROM b WHERE ed IS NOT NULL
+      UNION ALL SELECT 'gestation', CAST(short AS VARCHAR), smoke, wt FROM b WHERE short IS NOT NULL
+      UNION ALL SELECT 'all', inc || '/' || ed || '/' || short, smoke, wt FROM b
+      WHERE inc IS NOT NULL AND ed IS NOT NULL AND short IS NOT NULL),
+g AS (SELECT confounder, s, count(*) AS n, avg(wt) FILTER (WHERE smoke = 1) - avg(wt) FILTER (WHERE smoke = 0) AS d
+      FROM c GROUP BY confounder, s HAVING count(DISTINCT smoke) = 2),
+r AS (SELECT confounder, avg(wt) FILTER (WHERE smoke = 1) - avg(wt) FILTER (WHERE smoke = 0) AS crude
+      FROM c SEMI JOIN g USING (confounder, s) GROUP BY confounder),
+names AS (SELECT unnest(['inc', 'ed', 'gestation', 'all']) AS confounder),
+t AS (SELECT confounder, count(*) AS k, sum(n) AS n, sum(n * d) / sum(n) AS adjusted FROM g GROUP BY confounder)
+SELECT confounder, coalesce(k, 0) AS n_strata, coalesce(n, 0) AS n_births, crude AS crude_diff, adjusted AS adjusted_diff
+FROM names LEFT JOIN t USING (confounder) LEFT JOIN r USING (confounder)
+"""

@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, NumericType, StringType
 from quarry.operators import order
 from quarry.operators.clean import complete_cases, is_missing, row_missing_count
 from quarry.operators.profile import (
-    long_values, missing_counts, pairwise_moments, pearson_from_moments, value_profile,
+    long_values, missing_counts, pairwise_correlations, value_profile,
 )
 from quarry.sources.tables import read_table
 
@@ -115,7 +115,7 @@ def claims_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Min, exact quartiles (linear interpolation), mean, max and null count per double column."""
     df = train_table(spark, data_dir)
     long = _numeric_long(df)
-    q = order.quantiles(long, ["col"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, spread="log")
+    q = order.quantiles(long, ["col"], "x", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     basic = long.groupBy("col").agg(F.count("x").alias("n"), F.count_if(F.col("x").isNull()).alias("n_null"),
                                     F.min("x").alias("min"), F.avg("x").alias("mean"), F.max("x").alias("max"))
     return basic.join(q.drop("n"), "col", "left").select(
@@ -161,15 +161,53 @@ def claims_missing_map(spark: SparkSession, data_dir: str, block: int = BLOCK) -
     return m.select("block", "col", "n_rows", "n_missing")
 
 
+def claims_category_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of string columns that repeat each other: whether one column's level determines the other's.
+
+    Every claim adds one row per pair of its known levels. They are counted before the shuffle, so
+    what travels is the distinct combinations of levels.
+    """
+    df = train_table(spark, data_dir)
+    cols = string_features(df)
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    both = F.filter(F.array(*[F.struct(F.lit(k).alias("k"), F.col(a).alias("a"), F.col(b).alias("b"))
+                              for k, (a, b) in enumerate(pairs)]),
+                    lambda p: p["a"].isNotNull() & p["b"].isNotNull() & (p["a"] != "") & (p["b"] != ""))
+    combos = df.select(F.inline(both)).groupBy("k", "a", "b").agg(F.count(F.lit(1)).alias("c"))
+    found = combos.groupBy("k").agg(F.sum("c").alias("n"), F.count_distinct("a").alias("levels_a"),
+                                    F.count_distinct("b").alias("levels_b"), F.count(F.lit(1)).alias("n_pairs"))
+    names = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "k int, col_a string, col_b string")
+    return names.join(found, "k", "left").select(
+        "col_a", "col_b", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "levels_a", "levels_b", "n_pairs")],
+        (F.col("n_pairs") == F.col("levels_a")).alias("a_determines_b"),
+        (F.col("n_pairs") == F.col("levels_b")).alias("b_determines_a"))
+
+
+def claims_target_distributions(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
+    """How many claims of each target class hold each level of a string column, or fall in each of ``bins``
+    equal-width bins of a double column, with the share of class 1."""
+    df = train_table(spark, data_dir)
+    doubles, strings = double_features(df), string_features(df)
+    clean = df.select(LABEL, *strings, *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in doubles])
+    spans = clean.agg(*[F.struct(F.min(c).alias("lo"), F.max(c).alias("hi")).alias(c) for c in doubles])
+    spans = spans.select(F.inline(F.array(*[F.struct(F.lit(c).alias("col"), f"{c}.lo", f"{c}.hi") for c in doubles])))
+    long = long_values(clean, doubles + strings, [LABEL]).filter(~F.col("missing")).join(F.broadcast(spans), "col", "left")
+    at = F.ceil(bins * (F.col("num") - F.col("lo")) / (F.col("hi") - F.col("lo")))
+    b = F.when(F.col("hi") > F.col("lo"), F.least(F.greatest(at, F.lit(1)), F.lit(bins))).when(F.col("hi") == F.col("lo"), 1)
+    counts = long.groupBy("col", F.col("str").alias("level"), b.cast("int").alias("bin")).agg(
+        F.count_if(F.col(LABEL) == 0).alias("n_0"), F.count_if(F.col(LABEL) == 1).alias("n_1"))
+    return counts.withColumn("rate_1", F.col("n_1") / (F.col("n_0") + F.col("n_1")))
+
+
 def claims_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of every pair of double columns over rows where both are present."""
     df = train_table(spark, data_dir)
     cols = double_features(df)
-    mom = pairwise_moments(df, cols)
+    found = pairwise_correlations(df, cols)
     names = spark.createDataFrame(list(enumerate(cols)), "i int, name string")
     a, b = names.toDF("a", "col_a"), names.toDF("b", "col_b")
-    return mom.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select(
-        "col_a", "col_b", F.col("n").cast("long").alias("n"), pearson_from_moments(mom).alias("r"))
+    return found.join(F.broadcast(a), "a").join(F.broadcast(b), "b").select(
+        "col_a", "col_b", F.col("n").cast("long").alias("n"), "r")
 
 
 def claims_correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +227,7 @@ def claims_impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill values: exact median of each double column, most frequent level (smallest on ties)
     of each string column."""
     df = train_table(spark, data_dir)
-    med = order.quantiles(_numeric_long(df), ["col"], "x", {"fill_number": 0.5}, spread="log") \
+    med = order.quantiles(_numeric_long(df), ["col"], "x", {"fill_number": 0.5}) \
         .select("col", "fill_number")
     long = long_values(df, string_features(df)).filter(~F.col("missing"))
     counts = long.groupBy("col", "str").agg(F.count(F.lit(1)).alias("n"))
@@ -325,9 +363,12 @@ def _levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claims_ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """1-based codes per string column: train levels in code-point order, then test-only levels."""
-    lv = _levels(spark, data_dir)
-    w = Window.partitionBy("col").orderBy(F.col("in_train").desc(), F.col("level").asc())
-    return lv.select("col", "level", F.row_number().over(w).cast("int").alias("code"), "in_train")
+    # Each level counts once; a leading 0 or 1 puts the train levels first.
+    lv = _levels(spark, data_dir).select("col", F.concat(F.when(F.col("in_train"), "0").otherwise("1"), "level").alias("key"),
+                                         F.lit(1).cast("long").alias("c"))
+    ranked = order.cumulative_counts(lv, ["col"], "key")
+    return ranked.select("col", F.substring("key", 2, 1 << 30).alias("level"), F.col("cum").cast("int").alias("code"),
+                         F.col("key").startswith("0").alias("in_train"))
 
 
 def claims_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,3 +516,20 @@ CLAIMS_IMPUTE_MEDIAN_MODE_SQL = _union(
      if c in STRING_COLUMNS else
      f"SELECT '{c}' AS col, (SELECT quantile_cont({c}, 0.5) FROM claims_train) AS fill_number, NULL::VARCHAR AS fill_level"
      for c in _FEATURES])
+
+
+CLAIMS_CATEGORY_CORRESPONDENCE_SQL = _union(
+    [f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) AS n, count(DISTINCT {a}) AS levels_a, count(DISTINCT {b}) AS levels_b, "
+     f"count(DISTINCT ({a}, {b})) AS n_pairs, "
+     f"CASE WHEN count(*) > 0 THEN count(DISTINCT ({a}, {b})) = count(DISTINCT {a}) END AS a_determines_b, "
+     f"CASE WHEN count(*) > 0 THEN count(DISTINCT ({a}, {b})) = count(DISTINCT {b}) END AS b_determines_a "
+     f"FROM claims_train WHERE {a} <> '' AND {b} <> ''"
+     for i, a in enumerate(STRING_COLUMNS) for b in STRING_COLUMNS[i + 1:]])
+
+CLAIMS_TARGET_DISTRIBUTIONS_SQL = "SELECT *, n_1 / (n_0 + n_1) AS rate_1 FROM (" + _union(
+    [f"SELECT '{c}' AS col, {c} AS level, CAST(NULL AS INTEGER) AS bin, count(*) FILTER (WHERE target = 0) AS n_0, "
+     f"count(*) FILTER (WHERE target = 1) AS n_1 FROM claims_train WHERE {c} <> '' GROUP BY {c}" for c in STRING_COLUMNS] +
+    [f"SELECT '{c}', NULL, CAST(CASE WHEN hi = lo THEN 1 ELSE greatest(1, least(100, ceil(100 * (x - lo) / (hi - lo)))) END "
+     f"AS INTEGER) AS bin, count(*) FILTER (WHERE target = 0), count(*) FILTER (WHERE target = 1) "
+     f"FROM (SELECT target, {c} AS x, min({c}) OVER () AS lo, max({c}) OVER () AS hi FROM claims_train "
+     f"WHERE NOT isnan({c})) GROUP BY bin" for c in _DOUBLES]) + ")"

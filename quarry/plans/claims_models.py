@@ -10,22 +10,28 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
+)
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.boosting import boost_logistic
 from quarry.operators.classify import (
     assemble, balanced_folds, class1_probability, permuted_copies, with_cyclic_partner,
 )
-from quarry.operators.clean import row_missing_count
+from quarry.operators.clean import is_missing, row_missing_count
 from quarry.operators.profile import long_values
 from quarry.plans import claims as cl
+from quarry.session import fresh_path, shared_dir
+from quarry.sources.files import read_csv
 
 FILL = -1.0
 HOLDOUT_SEED = 5
 LOGISTIC_COLUMNS = ["v50", "v10", "v20", "v12", "v119"]
+LOGISTIC_CATEGORIES = ["v71", "v66", "v3", "v30"]
 
 
 def holdout_flag(key: str = cl.KEY, parts: int = 5, seed: int = HOLDOUT_SEED) -> F.Column:
@@ -61,37 +67,59 @@ def claims_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_prepare_features(spark, data_dir).withColumn("features", vector_to_array("features"))
 
 
-def _boosting_rows(spark: SparkSession, data_dir: str, holdout: bool) -> DataFrame:
-    data = claims_prepare_features(spark, data_dir)
-    role = F.when(F.col("split") == "test", F.lit("score"))
-    role = role.when(holdout_flag(), F.lit("eval")) if holdout else role
-    return data.withColumn("role", role.otherwise(F.lit("fit")))
+def write_submission(pred: DataFrame, path: str) -> None:
+    """Write ``ID,PredictedProb`` as header CSV without quotes or row names."""
+    pred.select(cl.KEY, "PredictedProb").write.option("header", True).option("quoteAll", False).csv(path)
 
 
-def claims_boosted_submission(spark: SparkSession, data_dir: str, rounds: int = 1200,
-                              seeds: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """Boosted-tree (logistic loss, rate 0.01, depth 10, 80% of rows and features) class-1
-    probabilities of the test claims, averaged over models with different seeds."""
-    rows = _boosting_rows(spark, data_dir, holdout=False)
-    # The models are independent: fit them as concurrent Spark jobs.
-    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
-        fits = list(pool.map(lambda s: boost_logistic(rows, "role", rounds=rounds, seed=s)[0], seeds))
-    scored = [f.filter(F.col("role") == "score").select(cl.KEY, F.col("p").alias("PredictedProb")) for f in fits]
-    return cl.average_ensemble(scored, cl.KEY, "PredictedProb")
+def _submitted(pred: DataFrame, name: str, out_path: str | None) -> DataFrame:
+    """The submission as written: by default to a new folder beside the session's checkpoints."""
+    spark = pred.sparkSession
+    out_path = out_path or fresh_path(spark, name)
+    write_submission(pred, out_path)
+    return read_csv(spark, out_path, f"{cl.KEY} long, PredictedProb double")
 
 
-def write_submission(pred: DataFrame, path: str) -> None:
-    """Write ``ID,PredictedProb`` as header CSV without quotes or row names."""
-    pred.select(cl.KEY, "PredictedProb").write.mode("overwrite").option("header", True) \
-        .option("quoteAll", False).csv(path)
+def boosted_model(train: DataFrame, rounds: int = 1200, seed: int = 1) -> GBTClassificationModel:
+    """Gradient-boosted trees with logistic loss: rate 0.01, depth up to 10, 80% of rows and features a tree.
+
+    The first tree enters at full weight, so it must not be overconfident: every leaf of a tree holds
+    at least a tenth of the rows. Lineage is cut every ten rounds in the session's shared folder.
+    """
+    shared_dir(train.sparkSession)
+    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=rounds, stepSize=0.01, maxDepth=10,
+                         subsamplingRate=0.8, featureSubsetStrategy="0.8", minWeightFractionPerNode=0.1,
+                         checkpointInterval=10, maxMemoryInMB=512, seed=seed).fit(train)
+
+
+def _boosting_rows(spark: SparkSession, data_dir: str, rows_per_partition: int = 100_000) -> DataFrame:
+    """Prepared features, kept once: every round runs several short jobs over all partitions, so there
+    are no more of them than the rows need."""
+    shared_dir(spark)
+    data = claims_prepare_features(spark, data_dir).checkpoint()
+    return data.coalesce(max(1, -(-data.count() // rows_per_partition)))
+
+
+def claims_boosted_submission(spark: SparkSession, data_dir: str, rounds: int = 1200, seeds: tuple[int, ...] = (1, 2),
+                              out_path: str | None = None) -> DataFrame:
+    """Class-1 probabilities of the test claims, averaged over boosted models with different seeds and
+    written as a submission file."""
+    rows = _boosting_rows(spark, data_dir)
+    train, test = (rows.filter(F.col("split") == split) for split in ("train", "test"))
+    # The models are independent: fit them as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(seeds)) as pool:
+        models = list(pool.map(lambda seed: boosted_model(train, rounds, seed), seeds))
+    scored = [m.transform(test).select(cl.KEY, class1_probability().alias("PredictedProb")) for m in models]
+    return _submitted(cl.average_ensemble(scored, cl.KEY, "PredictedProb"), "boosted-submission", out_path)
 
 
 def claims_learning_curve(spark: SparkSession, data_dir: str, rounds: int = 1200, seed: int = 1) -> DataFrame:
     """Holdout log loss of one boosted model after each number of trees (a fifth of train held out)."""
-    rows = _boosting_rows(spark, data_dir, holdout=True).filter(F.col("role") != "score")
-    _, losses, _ = boost_logistic(rows, "role", rounds=rounds, seed=seed)
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)],
-                                 "rounds int, holdout_loss double")
+    train = _boosting_rows(spark, data_dir).filter(F.col("split") == "train")
+    model = boosted_model(train.filter(~holdout_flag()), rounds, seed)
+    # The model evaluates all its stages in one pass; its loss counts both signs of the label, hence the half.
+    losses = model.evaluateEachIteration(train.filter(holdout_flag()))
+    return spark.createDataFrame([(i, loss / 2) for i, loss in enumerate(losses, 1)], "rounds int, holdout_loss double")
 
 
 def _forest(seed: int = 1, trees: int = 100, mtry: int = 10) -> RandomForestClassifier:
@@ -111,13 +139,18 @@ def _forest_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
     return assemble(both, cols).select(cl.KEY, "split", "label", "features"), cols
 
 
-def claims_forest_submission(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 10) -> DataFrame:
-    """Random-forest class-1 probabilities of the test claims from the double columns (nulls as -1)."""
+def claims_forest_submission(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 10,
+                             out_path: str | None = None) -> DataFrame:
+    """Random-forest class-1 probabilities of the test claims from the double columns (nulls as -1),
+    written as a submission file. The base rate votes like one more tree, which keeps certainty out."""
     data, _ = _forest_data(spark, data_dir)
     data = data.persist()
-    model = _forest(trees=trees, mtry=mtry).fit(data.filter(F.col("split") == "train"))
-    return model.transform(data.filter(F.col("split") == "test")).select(
-        cl.KEY, class1_probability(None).alias("PredictedProb"))
+    train = data.filter(F.col("split") == "train")
+    model = _forest(trees=trees, mtry=mtry).fit(train)
+    base = train.agg(F.avg("label")).first()[0]
+    pred = model.transform(data.filter(F.col("split") == "test")).select(
+        cl.KEY, ((class1_probability() * trees + F.lit(base)) / (trees + 1)).alias("PredictedProb"))
+    return _submitted(pred, "forest-submission", out_path)
 
 
 def claims_feature_importance(spark: SparkSession, data_dir: str, trees: int = 100, mtry: int = 10,
@@ -136,7 +169,6 @@ def claims_feature_importance(spark: SparkSession, data_dir: str, trees: int = 1
     names = spark.createDataFrame([(j, c, float(imp[j]), int(c[1:])) for j, c in enumerate(cols)],
                                   "j int, col string, impurity double, k int")
     out = names.join(acc, "j", "left").crossJoin(base)
-    from pyspark.sql import Window
     w = Window.orderBy(F.col("impurity").desc(), F.col("k").asc())
     return out.select("col", "impurity", (F.col("base_acc") - F.col("acc")).alias("permutation_drop"),
                       F.row_number().over(w).cast("int").alias("rnk"))
@@ -180,3 +212,26 @@ def claims_logistic_cv(spark: SparkSession, data_dir: str, folds: int = 10, seed
     data.unpersist()
     return spark.createDataFrame([(n, full_row.l, cv, cv + full_row.l - on_all)],
                                  "n long, full_loss double, cv_loss double, adjusted_cv_loss double")
+
+
+def claims_logistic_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 probabilities of test claims from a logistic model on five numeric and four category columns.
+
+    Unpenalized maximum likelihood with an effect per level, on rows where all nine are known. A level
+    that only the test table has counts as one more level, without an effect.
+    """
+    def known(df: DataFrame) -> DataFrame:
+        kept = df.select("*", *[F.col(c).alias(f"x_{c}") for c in LOGISTIC_COLUMNS])
+        for c in LOGISTIC_COLUMNS + LOGISTIC_CATEGORIES:
+            kept = kept.filter(~is_missing(df, c) & ~F.isnan(c) if c in LOGISTIC_COLUMNS else ~is_missing(df, c))
+        return kept
+
+    train = known(cl.train_table(spark, data_dir)).filter(F.col(cl.LABEL).isNotNull()) \
+        .withColumn("label", F.col(cl.LABEL).cast("double"))
+    codes, flags = ([f"{kind}_{c}" for c in LOGISTIC_CATEGORIES] for kind in ("code", "flag"))
+    steps = [StringIndexer(inputCols=LOGISTIC_CATEGORIES, outputCols=codes, handleInvalid="keep"),
+             OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+             VectorAssembler(inputCols=[f"x_{c}" for c in LOGISTIC_COLUMNS] + flags, outputCol="features"),
+             LogisticRegression(labelCol="label", regParam=0.0, maxIter=1000, tol=1e-10)]
+    model = Pipeline(stages=steps).fit(train)
+    return model.transform(known(cl.test_table(spark, data_dir))).select(cl.KEY, class1_probability().alias("PredictedProb"))

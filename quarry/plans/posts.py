@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.html_entities import decode_entities
 from quarry.functions.post_tokens import tokenize
+from quarry.session import shared_dir
 from quarry.sources import posts as src
 from quarry.sources.tables import read_table
 
@@ -147,6 +148,80 @@ def group_distinctive_tokens(spark: SparkSession, data_dir: str, min_count: int
     return top.select("group_id", F.col("rnk").cast("int"), "token", "group_posts", "all_posts", "score")
 
 
+def unmapped_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the group of posting users that the group map lacks, from the words they use.
+
+    Multinomial naive Bayes with add-one smoothing, learned from the posts of mapped users. A group
+    that never uses a token adds ln(1) = 0 for it, so scores are sums over the tokens that a user and
+    a group share: an equi-join of two count tables instead of users x groups x vocabulary.
+    """
+    groups = read_table(spark, data_dir, "user_groups").select("user_id", "group_id").distinct()
+    posts = posts_ingest(spark, data_dir).join(groups, "user_id", "left")
+    user = F.when(F.col("group_id").isNull(), F.col("user_id")).alias("user_id")
+    # One pass over the posts: how many posts of each group, or of each unmapped user, hold each token. The
+    # null token counts the posts themselves.
+    tokens = post_token_arrays(posts).select("group_id", user, F.explode(
+        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("tokens"))).alias("token"))
+    shared_dir(spark)
+    counts = tokens.groupBy("group_id", "user_id", "token").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+    mapped, unmapped = counts.filter(F.col("group_id").isNotNull()), counts.filter(F.col("group_id").isNull())
+    vocabulary = mapped.filter(F.col("token").isNotNull()).select("group_id", "token", "c")
+    # One row that holds every group's posts P and tokens C: as long as there are groups.
+    per_group = mapped.groupBy("group_id").agg(F.sum(F.when(F.col("token").isNull(), F.col("c"))).alias("p"),
+                                               F.sum(F.when(F.col("token").isNotNull(), F.col("c")).otherwise(0)).alias("t"))
+    model = per_group.agg(F.sort_array(F.collect_list(F.struct("group_id", "p", "t"))).alias("groups"), F.sum("p").alias("posts")) \
+        .filter("posts > 0").crossJoin(vocabulary.agg(F.count_distinct("token").alias("v")))
+    held = unmapped.filter(F.col("token").isNotNull()).select("user_id", "token", F.col("c").alias("k"))
+    known = held.join(vocabulary.select("token").distinct(), "token", "left_semi").groupBy("user_id").agg(F.sum("k").alias("words"))
+    # Equal counts are added up as whole numbers first and the rest in order, so that equal scores tie exactly.
+    matches = held.join(vocabulary, "token").groupBy("user_id", "group_id", "c").agg(F.sum("k").alias("k"))
+    gains = matches.groupBy("user_id", "group_id").agg(F.sort_array(F.collect_list(F.struct("c", "k"))).alias("m")).select(
+        "user_id", "group_id", F.aggregate("m", F.lit(0.0), lambda s, m: s + m["k"] * F.log1p(m["c"])).alias("gain"))
+    gains = gains.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("group_id", "gain"))).alias("gains"))
+    users = unmapped.filter(F.col("token").isNull()).select("user_id", F.col("c").alias("n_posts"))
+    zero = F.lit(0.0)
+    scored = users.join(known, "user_id", "left").join(gains, "user_id", "left").crossJoin(F.broadcast(model)).select(
+        "user_id", "n_posts", F.array_sort(F.transform("groups", lambda g: F.struct(
+            # Ascending: the highest score comes first, then the lowest group.
+            (-F.round(F.log(g["p"] / F.col("posts")) + F.coalesce(F.element_at("gains", g["group_id"]), zero)
+                      - F.coalesce("words", F.lit(0)) * F.when(g["t"] + F.col("v") > 0, F.log(g["t"] + F.col("v"))).otherwise(0.0),
+                      9)).alias("loss"), g["group_id"].alias("group_id")))).alias("s"))
+    return scored.select("user_id", "n_posts", F.col("s")[0]["group_id"].alias("group_id"),
+                         (F.get("s", 1)["loss"] - F.col("s")[0]["loss"]).alias("margin"))
+
+
+def posts_trending_tokens(spark: SparkSession, data_dir: str, min_count: int = MIN_POSTS, k: int = TOP_TOKENS,
+                          days: int = 7) -> DataFrame:
+    """Per day, the ``k`` frequent tokens whose share of posts rose most clearly over the ``days`` before.
+
+    The score is the two-sample z statistic of the shares. Days without posts, or without any in the
+    days before, have no rows.
+    """
+    shared_dir(spark)
+    posts = posts_ingest(spark, data_dir).withColumn("day", F.to_date(F.convert_timezone(
+        F.current_timezone(), F.lit("UTC"), F.col("created_at").cast("timestamp_ntz"))))
+    # As above, the null token counts the posts themselves. Posts without a time count towards frequency only.
+    tokens = post_token_arrays(posts).select("day", F.explode(
+        F.concat(F.array(F.lit(None).cast("string")), F.array_distinct("tokens"))).alias("token"))
+    daily = tokens.groupBy("token", "day").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    frequent = daily.filter(F.col("token").isNotNull()).groupBy("token").agg(F.sum("n").alias("all")).filter(
+        F.col("all") >= min_count).select("token")
+    dated = daily.filter(F.col("day").isNotNull())
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    before = Window.partitionBy("token").orderBy(number).rangeBetween(-days, -1)
+    prior = F.coalesce(F.sum("n").over(before), F.lit(0))
+    totals = dated.filter(F.col("token").isNull()).select("day", F.col("n").alias("posts"), prior.alias("earlier")) \
+        .filter("earlier > 0")
+    held = dated.join(frequent, "token").select("day", "token", "n", prior.alias("b"))
+    n, b, posts, earlier = (F.col(c) for c in ("n", "b", "posts", "earlier"))
+    p = (n + b) / (posts + earlier)
+    rising = held.join(totals, "day").filter(n * earlier > b * posts).withColumn(
+        "score", (n / posts - b / earlier) / F.sqrt(p * (1 - p) * (1 / posts + 1 / earlier)))
+    best = Window.partitionBy("day").orderBy(F.desc("score"), "token")
+    return rising.withColumn("rnk", F.row_number().over(best).cast("int")).filter(F.col("rnk") <= k).select(
+        "day", "rnk", "token", n.alias("n_posts"), b.alias("prior_posts"), "score")
+
+
 def posts_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of exactly the files listed in the manifest (a file listed twice is read once)."""
     listed = read_table(spark, data_dir, "post_manifest").select("file_name").distinct()

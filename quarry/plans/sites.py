@@ -8,10 +8,15 @@ ordered inside one task. Interval counts use arithmetic bin numbers and a genera
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_upper_p
+from quarry.functions.distributions import binomial_upper_p, chi2_upper_p
 from quarry.operators import order
 from quarry.operators.regression import ols_by_group
 from quarry.sources.tables import read_table
@@ -123,6 +128,26 @@ def site_hotspots(spark: SparkSession, data_dir: str, threshold: int = HOTSPOT_T
                      F.row_number().over(w).cast("int").alias("rnk"))
 
 
+def site_significant_clusters(spark: SparkSession, data_dir: str, width: int = INTERVAL_WIDTH,
+                              level: float = 0.05) -> DataFrame:
+    """Exact binomial test of every interval with sites for holding more of them than chance explains.
+
+    By chance each of a genome's sites falls on any position with equal probability. The p-value is
+    corrected for the number of intervals tried (Bonferroni).
+    """
+    # A genome has length / width intervals, so a window over it stays small.
+    genome = Window.partitionBy("genome_id")
+    iv = site_interval_counts(spark, data_dir, width).select(
+        "*", F.sum("n").over(genome).alias("_sites"), F.count(F.lit(1)).over(genome).alias("_tries"),
+        F.max("high").over(genome).alias("_length")).filter(F.col("n") > 0)
+    positions = F.col("high") - F.col("low") + F.when(F.col("bin") == 1, 1).otherwise(0)
+    tested = iv.withColumn("_q", positions / F.col("_length")) \
+        .withColumn("p_value", binomial_upper_p(F.col("n"), F.col("_sites"), F.col("_q")))
+    adjusted = F.least(F.lit(1.0), F.col("_tries") * F.col("p_value"))
+    return tested.select("genome_id", "bin", "low", "high", "n", (F.col("_sites") * F.col("_q")).alias("expected"),
+                         "p_value", adjusted.alias("p_adjusted"), (adjusted < level).alias("significant"))
+
+
 def site_spacing_trend(spark: SparkSession, data_dir: str, lags: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Least-squares trend of spacing x(i+k) - x(i) on i per genome and lag, beside the
     spacing k * length / (n - 1) expected of uniformly placed sites."""
@@ -181,14 +206,11 @@ def _poisson_cdf(k: int, lam: Column) -> Column:
 
 def _poisson_tail(k: int, lam: Column, terms: int = 40) -> Column:
     """P(X >= k) as a sum of its terms, which stays exact where 1 - cdf would round to nothing."""
-    term = F.exp(-lam)
-    for j in range(1, k + 1):
-        term = term * lam / j
-    acc = term
-    for j in range(k + 1, k + terms):
-        term = term * lam / j
-        acc = acc + term
-    return acc
+    first = F.exp(-lam) * F.pow(lam, F.lit(float(k))) / math.factorial(k)
+    return F.aggregate(F.sequence(F.lit(k + 1), F.lit(k + terms - 1)), F.struct(first.alias("term"), first.alias("total")),
+                       lambda acc, j: F.struct((acc["term"] * lam / j).alias("term"),
+                                               (acc["total"] + acc["term"] * lam / j).alias("total")),
+                       lambda acc: acc["total"])
 
 
 def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_WIDTH) -> DataFrame:
@@ -205,7 +227,7 @@ def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_W
         .when(F.col("cls") == 7, 1 - _poisson_cdf(7, lam))
     for c in range(2, 7):
         k = c + 1
-        pk = F.exp(-lam + k * F.log(lam) - sum(__import__("math").log(j) for j in range(1, k + 1)))
+        pk = F.exp(-lam + k * F.log(lam) - math.lgamma(k + 1))
         prob = prob.when(F.col("cls") == c, pk)
     full = grid.join(obs, ["genome_id", "cls"], "left").fillna(0, ["observed"])
     low = F.when(F.col("cls") == 1, F.lit(None)).otherwise(F.col("cls") + 1)
@@ -216,13 +238,14 @@ def site_gof_poisson(spark: SparkSession, data_dir: str, width: int = INTERVAL_W
 
 
 def _spacing_test(spark: SparkSession, data_dir: str, lag: int, bounds: list[float], cdf) -> DataFrame:
-    lagged = _lagged(ranked_sites(spark, data_dir), [lag]).filter(F.col("n") >= 10)
+    sites = ranked_sites(spark, data_dir)
+    lagged = _lagged(sites, [lag]).filter(F.col("n") >= 10)
     m = F.col("length") / (F.col("n") - 1)
     cls = F.lit(1)
     for b in bounds:
         cls = cls + (F.col("spacing") > F.lit(b) * m).cast("int")
     obs = lagged.groupBy("genome_id", cls.alias("cls")).agg(F.count(F.lit(1)).alias("observed"))
-    ranked = ranked_sites(spark, data_dir).groupBy("genome_id").agg(F.first("n").alias("n"), F.first("length").alias("length"))
+    ranked = sites.groupBy("genome_id").agg(F.first("n").alias("n"), F.first("length").alias("length"))
     k = len(bounds) + 1
     grid = ranked.filter(F.col("n") >= 10).select("*", F.explode(F.sequence(F.lit(1), F.lit(k))).alias("cls"))
     lam = (F.col("n") - 1) / F.col("length")
@@ -265,6 +288,37 @@ def site_cluster_scan(spark: SparkSession, data_dir: str, width: int = INTERVAL_
         "chi2_uniform", "p_uniform")
 
 
+def site_scan_significance(spark: SparkSession, data_dir: str, r: int = SCAN_RUN, trials: int = 2000, seed: int = 5,
+                           batch: int = 50) -> DataFrame:
+    """Whether each genome's tightest run of ``r`` gaps is tighter than random placement explains.
+
+    The p-value is the share of ``trials`` random placements of as many distinct sites with a run at
+    least as tight anywhere on the genome. Trials run in batches of their own seed, spread over the
+    tasks, so the result does not depend on how the input is split.
+    """
+    runs = site_r_scan(spark, data_dir, r).groupBy("genome_id").agg(
+        F.min(F.struct("scan", "i", "start")).alias("s"), (F.count(F.lit(1)) + r).alias("n_sites"))
+    tight = runs.join(genomes(spark, data_dir), "genome_id").select(
+        "genome_id", "n_sites", F.col("s.scan").alias("min_scan"), F.col("s.start").alias("min_scan_start"), "length")
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            hits = []
+            for row in pdf.itertuples():
+                rng = np.random.default_rng([seed, row.genome_id & (1 << 63) - 1, row.batch])
+                found = 0
+                for _ in range(batch):
+                    x = np.sort(rng.choice(row.length, row.n_sites, replace=False, shuffle=False))
+                    found += int((x[r:] - x[:-r]).min() <= row.min_scan)
+                hits.append(found)
+            yield pdf[["genome_id"]].assign(hits=hits)
+
+    work = tight.select("*", F.explode(F.sequence(F.lit(0), F.lit(-(-trials // batch) - 1))).alias("batch"))
+    hits = work.repartition("genome_id", "batch").mapInPandas(place, "genome_id long, hits long")
+    share = hits.groupBy("genome_id").agg((F.sum("hits") / (F.count(F.lit(1)) * batch)).alias("p_value"))
+    return tight.drop("length").join(share, "genome_id")
+
+
 def write_interval_counts(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write per-genome interval counts as Parquet."""
     site_interval_counts(spark, data_dir).write.mode("overwrite").parquet(out_path)

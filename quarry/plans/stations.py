@@ -103,7 +103,8 @@ def _labels(points: DataFrame, centers) -> DataFrame:
 def station_cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entropy of the stations' joint labels over the first i fixed-center runs."""
     centers = fixed_centers(spark, data_dir)
-    return km.entropy_of_prefixes(_labels(station_vectors(spark, data_dir), centers), "labels", len(centers))
+    return km.entropy_of_prefixes(_labels(station_vectors(spark, data_dir), centers), "labels", len(centers)) \
+        .select("i", "entropy")
 
 
 def kmeans_empty_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +199,14 @@ def station_kmeans_best_run(spark: SparkSession, data_dir: str, out_dir: str | N
     runs = spark.read.parquet(f"{out_dir}/runs")
     best = runs.groupBy().agg(F.min(F.struct("cost", "run")).alias("b")).select(F.col("b.run").alias("run"))
     return runs.join(best, "run").select("run", "cluster", "center", F.col("n_points").cast("long"), "cost")
+
+
+def station_run_agreement(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    """Whether independently seeded runs agree: groups and entropy of the stations' joint labels over the
+    first i fitted runs, with the cost of the i-th run."""
+    points = station_vectors(spark, data_dir)
+    centers, _, _ = fit_kmeans_runs(spark, points, **params)
+    _, _, _, costs = km.lloyd_from_partials(centers, km.lloyd_partials(points, "vec", centers).collect())
+    cost = spark.createDataFrame([(i, float(c)) for i, c in enumerate(costs, 1)], "i int, cost double")
+    agreement = km.entropy_of_prefixes(km.run_labels(points, "station", "vec", centers), "labels", len(centers))
+    return agreement.join(cost, "i").select(F.col("i").alias("runs"), "n_groups", "entropy", "cost")

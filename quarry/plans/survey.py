@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import norm_pdf, t_quantile
+from quarry.functions.distributions import chi2_upper_p, norm_pdf, t_quantile
 from quarry.operators import order
 from quarry.operators.clean import recode
 from quarry.sources.tables import read_table
@@ -146,6 +146,30 @@ def survey_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
                        (F.col("n") / F.sum("n").over(Window.partitionBy("like_group"))).alias("share_row"))
 
 
+def survey_liking_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which traits and habits go with liking games: Pearson's chi-square test of independence and Cramer's V
+    of the liking group against every other question."""
+    factors = COLUMNS[2:]
+    stack = ", ".join(f"'{q}', `{q}`" for q in factors)
+    answers = survey_parse(spark, data_dir).withColumn("like_group", like_group(F.col("like"))) \
+        .selectExpr("like_group", f"stack({len(factors)}, {stack}) AS (factor, value)") \
+        .filter(F.col("like_group").isNotNull() & (F.col("value") != NO_ANSWER))
+    cells = answers.groupBy("factor", "value", "like_group").agg(F.count(F.lit(1)).alias("o"))
+    total = lambda *by: F.sum("o").over(Window.partitionBy("factor", *by))
+    cells = cells.withColumn("total", total()).withColumn("e", total("value") * total("like_group") / F.col("total"))
+    # Empty cells add their expectation: what the found cells leave of the total.
+    chi2 = F.sum((F.col("o") - F.col("e")) ** 2 / F.col("e")) + F.greatest(F.lit(0.0), F.sum("o") - F.sum("e"))
+    tests = cells.groupBy("factor").agg(F.sum("o").alias("n"), F.count_distinct("value").alias("n_values"),
+                                        F.count_distinct("like_group").alias("groups"), chi2.alias("chi2"))
+    names = spark.createDataFrame([(q,) for q in factors], "factor string")
+    full = names.join(tests, "factor", "left").fillna(0, ["n", "n_values", "groups"])
+    df = F.greatest(F.lit(0), F.col("groups") - 1) * F.greatest(F.lit(0), F.col("n_values") - 1)
+    full = full.withColumn("df", df.cast("int")).withColumn("chi2", F.when(F.col("df") > 0, F.col("chi2")))
+    smaller = F.least(F.col("groups"), F.col("n_values")) - 1
+    return full.select("factor", "n", "n_values", "chi2", "df", chi2_upper_p(F.col("chi2"), F.col("df")).alias("p_value"),
+                       F.when(F.col("df") > 0, F.sqrt(F.col("chi2") / (F.col("n") * smaller))).alias("cramers_v"))
+
+
 def survey_answer_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of each answer code per question; 99 and null form one null level."""
     answers = survey_parse(spark, data_dir)

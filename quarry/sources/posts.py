@@ -22,10 +22,12 @@ def _type_of(path: str) -> F.Column:
 
 def parse_post_lines(lines: DataFrame) -> DataFrame:
     """All lines with parsed fields and a ``reason`` that is null for valid posts."""
-    # The parser ignores text after the first value. Inside a list, followed by a 0, only a line that
-    # is one value and nothing else leaves the 0 in second and last place.
-    listed = lines.select("line_id", "file_name", "value", F.expr("try_parse_json('[' || value || ',0]')").alias("_l"))
-    whole = F.expr("try_variant_get(_l, '$[1]', 'int') = 0 and variant_get(_l, '$[2]', 'variant') is null")
+    # The parser ignores text after the first value. Inside a list, followed by the line's own digest, only
+    # a line that is one value and nothing else leaves the digest in second and last place. No line can
+    # hold its own digest.
+    listed = lines.select("line_id", "file_name", "value",
+                          F.expr("""try_parse_json('[' || value || ',"' || sha2(value, 256) || '"]')""").alias("_l"))
+    whole = F.expr("try_variant_get(_l, '$[1]', 'string') = sha2(value, 256) and variant_get(_l, '$[2]', 'variant') is null")
     j = listed.select("line_id", "file_name", "value",
                       F.when(whole, F.expr("variant_get(_l, '$[0]', 'variant')")).alias("_j"))
     # Field paths only resolve inside objects, so a non-object line fails the user and text checks

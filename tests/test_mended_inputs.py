@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.html_entities import decode_entities
 from quarry.functions.post_tokens import tokenize
-from quarry.operators.profile import long_values, pairwise_moments, pearson_from_moments, value_profile
+from quarry.operators.profile import long_values, pairwise_correlations, value_profile
 from quarry.plans import sites
 from quarry.sources.posts import parse_post_lines
 
@@ -36,8 +36,7 @@ def test_text_after_the_object_is_malformed(spark):
 def test_large_means_and_large_integers(spark):
     df = spark.range(100).select((F.col("id") + 1.7e9).alias("a"), F.col("id").cast("double").alias("b"),
                                  (F.col("id") % 5 + F.lit(1 << 60)).alias("c"))
-    m = pairwise_moments(df, ["a", "b"])
-    assert abs(m.select(pearson_from_moments(m)).first()[0] - 1) < 1e-9
+    assert abs(pairwise_correlations(df, ["a", "b"]).first().r - 1) < 1e-9
     assert value_profile(long_values(df, ["c"])).first()["n_distinct"] == 5
 
 
@@ -49,3 +48,18 @@ def test_sparse_and_dense_genomes_keep_their_rows(spark, tmp_path):
         .write.parquet(str(tmp_path / "sites.parquet"))
     rows = sites.site_gof_poisson(spark, str(tmp_path)).collect()
     assert sorted({r.genome_id for r in rows}) == [1, 2] and len(rows) == 14
+
+
+def test_column_known_only_far_from_its_mean_still_correlates(spark):
+    df = spark.range(100).select(F.when(F.col("id") < 50, 0.0).otherwise(1e9 + F.col("id")).alias("a"),
+                                 F.when(F.col("id") >= 50, 2.0 * F.col("id")).alias("b"), F.lit(1e9 + 0.1).alias("c"))
+    r = {(x.a, x.b): (x.n, x.r) for x in pairwise_correlations(df, ["a", "b", "c"]).collect()}
+    assert r[(0, 1)][0] == 50 and abs(r[(0, 1)][1] - 1) < 1e-9
+    assert r[(0, 2)] == (100, None) and r[(1, 2)] == (50, None)
+
+
+def test_text_after_a_post_inside_a_list_is_malformed(spark):
+    post = '{"id_str":"1","user":{"id_str":"u"},"text":"made up"}'
+    lines = [post, post + ",0] junk", post + ",0]", f"[{post}]", post + "," + post]
+    df = spark.createDataFrame([(i, "f", v) for i, v in enumerate(lines)], "line_id long, file_name string, value string")
+    assert [r.reason is None for r in parse_post_lines(df).orderBy("line_id").collect()] == [True] + [False] * 4

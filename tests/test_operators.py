@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import order
 from quarry.operators.clean import blanks_to_null, complete_cases, recode, row_missing_count, sentinels_to_null
-from quarry.operators.profile import long_values, missing_counts, pairwise_moments, pearson_from_moments, value_profile
+from quarry.operators.profile import long_values, missing_counts, pairwise_correlations, value_profile
 from quarry.plans import claims, sites
 
 
@@ -26,8 +26,8 @@ def test_quantiles_type7_and_repeats(spark):
 
 def test_rank_is_independent_of_partitioning(spark):
     df = spark.range(5000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("x"))
-    a = order.positions(df, ["g"], "x", buckets=7)
-    b = order.positions(df.repartition(13), ["g"], "x", buckets=7)
+    a = order.positions(df, ["g"], "x")
+    b = order.positions(df.repartition(13), ["g"], "x")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     chk = a.groupBy("g").agg(F.min("i"), F.max("i"), F.count("*"), F.countDistinct("i")).collect()
     assert all(r[1] == 1 and r[2] == r[3] == r[4] for r in chk)
@@ -35,8 +35,7 @@ def test_rank_is_independent_of_partitioning(spark):
 
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, None), (3.0, 5.0, 6.0), (None, 5.0, 7.0)], "a double, b double, c double")
-    m = pairwise_moments(df, ["a", "b", "c"])
-    r = {(x.a, x.b): (x.n, x.r) for x in m.select("a", "b", "n", pearson_from_moments(m).alias("r")).collect()}
+    r = {(x.a, x.b): (x.n, x.r) for x in pairwise_correlations(df, ["a", "b", "c"]).collect()}
     assert r[(0, 1)][1] is None
     assert r[(0, 2)][0] == 2 and math.isclose(r[(0, 2)][1], 1.0)
     assert r[(1, 2)][1] is None
@@ -85,18 +84,23 @@ def test_sample_rows_exact_size(spark):
     assert claims.sample_rows(df, "ID", 1000, 1).count() == 100
 
 
-def test_log_spread_buckets_keep_exact_quantiles(spark):
+def test_concentrated_values_spread_over_ranges_and_keep_exact_quantiles(spark):
     import random
     rnd = random.Random(3)
-    vals = [rnd.lognormvariate(0, 4) * rnd.choice([-1, 1]) for _ in range(3000)] + [0.0, 0.0]
-    df = spark.createDataFrame([(0, v) for v in vals], "g int, x double")
-    got = order.quantiles(df, ["g"], "x", {"q": 0.3}, buckets=16, spread="log").first().q
+    vals = [rnd.lognormvariate(0, 4) * rnd.choice([-1, 1]) for _ in range(20_000)] + [0.0, 0.0, 1e300]
+    df = spark.createDataFrame([(0, v) for v in vals] + [(1, 1.0), (None, 2.0)], "g int, x double")
+    got = {r.g: r for r in order.quantiles(df, ["g"], "x", {"q": 0.3}).collect()}
     xs = sorted(vals)
     h = 1 + 0.3 * (len(xs) - 1)
-    lo = xs[int(math.floor(h)) - 1]
-    hi = xs[int(math.ceil(h)) - 1]
-    assert math.isclose(got, lo + (h - math.floor(h)) * (hi - lo), rel_tol=1e-12)
-
+    lo, hi = xs[math.floor(h) - 1], xs[math.ceil(h) - 1]
+    assert math.isclose(got[0].q, lo + (h - math.floor(h)) * (hi - lo), rel_tol=1e-12) and got[1].q == 1.0
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would join such small ranges
+    try:
+        parts = order.range_counts(order.value_counts(df, ["g"], "x"), ["g"], "x").groupBy("part").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = sorted(p["count"] for p in parts)
+    assert len(sizes) == 8 and sizes[-1] <= 2 * sizes[len(sizes) // 2]
 
 def test_student_quantile_approaches_the_normal_one():
     from quarry.functions.distributions import t_ppf
