@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import re
@@ -9,21 +10,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm.common import text_slices
 from quarry.sources.tables import read_table
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-# Separators that Python counts as white space and the tokenizers do not.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+# How the byte-level vocabulary cuts a text into pieces before it merges their bytes.
+BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_START = re.compile(r" (?=\S)")
-# The byte-level vocabulary's pieces, for texts of ASCII and Latin letters, where both sides agree on classes.
-_UNUSUAL = re.compile("[^\x00-\x1b\x20-\x7e\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]")
-_LATIN = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f"
-_PIECE = re.compile(rf"'(?:s|t|re|ve|m|ll|d)| ?[{_LATIN}]+| ?[0-9]+| ?[^\s0-9{_LATIN}]+|\s+(?!\S)|\s+")
+_LONG_SPACE = re.compile(r"\s{50000}")
 
 
 def open_tokenizer(folder: str | None, name: str):
@@ -56,41 +56,31 @@ class _Memo(dict):
 
 
 class ByteEncoder:
-    """Ids of whole texts under a byte-level vocabulary whose pieces carry the space before them.
+    """Ids of whole texts under a byte-level vocabulary, the same as the tokenizers library gives.
 
-    A space before a visible character always starts a new piece, so the stretches between such
-    spaces can be encoded apart, and repeated ones come from memory.
+    The vocabulary is also there as a plain list of ranks, which tiktoken merges several times as
+    fast. Texts that spell a special token, or hold very long white space, go through the tokenizers
+    library itself.
     """
 
-    def __init__(self, folder: str | None = None):
+    def __init__(self, folder: str | None = None, slice_chars: int = 1 << 20):
         self.tokenizer = open_tokenizer(folder, BYTE_VOCABULARY)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.pieces = _Memo(self.piece)
-        self.spaced = _Memo(self.stretch)
-        # A byte-level model reads bytes as characters: visible Latin-1 stands for itself, the rest follows from 256 on.
-        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        hidden = iter(range(256, 512))
-        self.alphabet = {b: chr(b) if b in visible else chr(next(hidden)) for b in range(256)}
-
-    def whole(self, text: str) -> bytes:
-        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def piece(self, piece: str) -> bytes:
-        return _packed([t.id for t in self.tokenizer.model.tokenize(
-            piece.encode().decode("latin-1").translate(self.alphabet))])
-
-    def stretch(self, text: str) -> bytes:
-        text = " " + text
-        if _UNUSUAL.search(text):
-            return self.whole(text)
-        return b"".join(map(self.pieces.__getitem__, _PIECE.findall(text)))
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_RANKS), "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.fast = tiktoken.Encoding("bytes", pat_str=BYTE_PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.slice_chars = slice_chars
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids."""
-        if _SEPARATORS.search(text) or any(s in text for s in self.special):
-            return self.whole(text)
-        first, *rest = _WORD_START.split(text)
-        return self.whole(first) + b"".join(map(self.spaced.__getitem__, rest))
+        if any(s in text for s in self.special) or _LONG_SPACE.search(text):
+            return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        # A space before a visible character always starts a new piece, so long texts can be cut there.
+        ids, at = [], 0
+        while len(text) - at > self.slice_chars and (cut := _WORD_START.search(text, at + self.slice_chars)):
+            ids.append(_packed(self.fast.encode_ordinary(text[at:cut.start()])))
+            at = cut.start()
+        return b"".join([*ids, _packed(self.fast.encode_ordinary(text[at:] if at else text))])
 
 
 class ChunkEncoder:
@@ -143,6 +133,7 @@ class ChunkEncoder:
 
     def encode(self, raw: bytes, cuts: list[int]) -> tuple[bytes, str]:
         """Ids and decoded text of one text, given its chunk ends."""
+        # Python counts these as white space, the tokenizers library does not.
         if any(c in raw for c in (b"\x1c", b"\x1d", b"\x1e", b"\x1f")):
             return self._word(raw.decode())
         ids, decoded, open_word, at = [], [], "", 0
