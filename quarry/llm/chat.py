@@ -6,7 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm.common import written
@@ -123,33 +123,38 @@ def format_paths(paths: DataFrame, texts: DataFrame) -> DataFrame:
     whole = paths.join(texts, "node").groupBy("tree", "leaf").agg(
         F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns"))
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            made = [format_turns([(t["role"], t["text"]) for t in ts]) for ts in b["turns"]]
-            yield pd.DataFrame({"conv_id": b["tree"].astype("Int64"), "formatted": [m[0] for m in made],
-                                "loss_spans": [[{"start": s, "end": e} for s, e in m[1]] for m in made]})
+            made = [format_turns([(t["role"], t["text"]) for t in ts]) for ts in b.column("turns").to_pylist()]
+            spans = [[{"start": s, "end": e} for s, e in m[1]] for m in made]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("tree"), pa.array([m[0] for m in made], pa.string()), pa.array(spans, pa.list_(span))],
+                names=["conv_id", "formatted", "loss_spans"])
 
-    return whole.select("tree", "turns").mapInPandas(
+    return whole.select("tree", "turns").mapInArrow(
         render, "conv_id long, formatted string, loss_spans array<struct<start: long, end: long>>")
 
 
 def digest_conversations(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back: turns, loss text and their digests, for checking an export."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for conv_id, text, spans in zip(b["conv_id"], b["formatted"], b["loss_spans"]):
+            for conv_id, text, spans in zip(*(b.column(c).to_pylist() for c in ("conv_id", "formatted", "loss_spans"))):
                 turns = parse_turns(text)
                 loss = "".join(unquote(text[s["start"]:s["end"]]) for s in spans)
                 whole = "".join(f"{r}\n{t}\n" for r, t in turns)
                 rows.append((conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(),
                              len(loss), hashlib.sha256(loss.encode()).hexdigest(), len(text)))
-            out = pd.DataFrame(rows, columns=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256",
-                                              "formatted_chars"])
-            yield out.astype({"conv_id": "Int64"})
+            kinds = {"conv_id": pa.int64(), "n_turns": pa.int64(), "turns_sha256": pa.string(), "loss_chars": pa.int64(),
+                     "loss_sha256": pa.string(), "formatted_chars": pa.int64()}
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds.values())],
+                                             names=list(kinds))
 
-    return formatted.mapInPandas(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
-                                       "loss_sha256 string, formatted_chars long")
+    return formatted.mapInArrow(read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
+                                      "loss_sha256 string, formatted_chars long")
 
 
 def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:

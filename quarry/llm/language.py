@@ -85,6 +85,20 @@ def _mixtures(likely: np.ndarray, of: np.ndarray, begins: np.ndarray, size: np.n
     return share, np.add.reduceat(np.log((likely * share[of]).sum(axis=1)), begins)
 
 
+def _block_logs(raw: np.ndarray, table: np.ndarray, starts: np.ndarray, blocks: np.ndarray,
+                slice_blocks: int = 1 << 16) -> np.ndarray:
+    """Log likelihood of every block under every language, a slice of the text at a time to bound memory."""
+    logs = np.empty((len(blocks), table.shape[1]), np.float32)
+    for at in range(0, len(blocks), slice_blocks):
+        own = blocks[at:at + slice_blocks]
+        low, high = int(own[0]), int(blocks[at + slice_blocks]) if at + slice_blocks < len(blocks) else len(raw)
+        lead = min(4, low)  # the first n-grams reach back three bytes, of which the first may be half a letter
+        inside = starts[(starts > low - lead) & (starts < high)] - (low - lead)
+        slots = _ngram_slots(raw[low - lead:high], np.concatenate([[0], inside, [high - low + lead]]))
+        logs[at:at + slice_blocks] = np.add.reduceat(table[slots[lead:]], own - low, axis=0)
+    return logs
+
+
 def language_mixture(raw: np.ndarray, starts: np.ndarray, table: np.ndarray, steps: int = 8) -> np.ndarray:
     """Language shares of every (non-empty) text.
 
@@ -92,16 +106,12 @@ def language_mixture(raw: np.ndarray, starts: np.ndarray, table: np.ndarray, ste
     is dropped again and again; the set with the best likelihood less half a log of the number of
     blocks per language is kept.
     """
-    slots = _ngram_slots(raw, starts)
-    length = np.diff(starts)
-    inside = np.arange(len(raw)) - np.repeat(starts[:-1], length)
-    blocks = np.flatnonzero(inside % BLOCK == 0)
-    logs = np.add.reduceat(table[slots], blocks, axis=0)
-    top = logs.max(axis=1, keepdims=True)
-    likely = np.exp(np.maximum(logs - top, -60)).astype(np.float64)
-    size = -(-length // BLOCK)
+    size = -(-np.diff(starts) // BLOCK)
     of = np.repeat(np.arange(len(size)), size)
     begins = np.concatenate([[0], np.cumsum(size)[:-1]])
+    logs = _block_logs(raw, table, starts, starts[of] + BLOCK * (np.arange(len(of)) - begins[of]))
+    top = logs.max(axis=1, keepdims=True)
+    likely = np.exp(np.maximum(logs - top, -60)).astype(np.float64)
     n, k = len(size), table.shape[1]
     share, fit = _mixtures(likely, of, begins, size, np.full((n, k), 1.0 / k), steps)
     best, best_cost = share, fit - 0.5 * k * np.log(size + 1)
@@ -124,7 +134,8 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray, car
 
     Returns doc_id, lang_pred (the language with the largest share), score (that share), and
     languages, the chosen set by falling share. Texts that are null or have no letter are "und"
-    with score 0, and so is every text if no language could be learned. Columns named in ``carry``
+    with score 0, and so is every text if no language could be learned. Equal shares go to the first
+    language by name. Repeated rows are predicted alike, and long texts are read in slices. Columns named in ``carry``
     come along under their names with "_" before them.
     """
     kept = docs.select("doc_id", "text", *[F.col(c).alias(f"_{c}") for c in carry])
@@ -138,7 +149,7 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray, car
             for first, end, raw, starts in text_slices(batch, "text"):
                 n = end - first
                 pred, score, sets = ["und"] * n, [0.0] * n, [[] for _ in range(n)]
-                ascii_letter = np.concatenate([[0], np.cumsum(((raw | 32) >= 97) & ((raw | 32) <= 122))])
+                ascii_letter = np.concatenate([[0], np.cumsum(((raw | 32) >= 97) & ((raw | 32) <= 122), dtype=np.int32)])
                 lettered = ascii_letter[starts[1:]] > ascii_letter[starts[:-1]]
                 for i in np.flatnonzero(~lettered & (np.diff(starts) > 0)):
                     lettered[i] = any(map(str.isalpha, texts[first + int(i)].as_py()))

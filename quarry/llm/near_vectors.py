@@ -90,8 +90,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.95, block_rows: int
     Equal vectors form one class with a count. Classes are sorted by the cells of a grid on the
     leading principal dimensions, as wide as the largest distance of a link, and cut into blocks.
     Blocks whose bounding boxes lie farther apart are never joined; the others are joined
-    recursively. Returns vec_id, n_links, component_id and kept (the first of its component).
-    Unusable vectors link with nothing.
+    recursively. Returns one row per vec_id, however often it is repeated: vec_id, n_links (other
+    vec_ids), component_id and kept (the first of its component). Unusable vectors link with nothing.
     """
     good = usable(rows)
     classes = written(good.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"),
@@ -179,7 +179,7 @@ def near_duplicate_vectors(rows: DataFrame, least: float = 0.95, block_rows: int
         "key", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         F.coalesce("root", "id").alias("component_id"))
     linked = good.select("vec_id", "key").join(classed, "key").select("vec_id", "n_links", "component_id").distinct()
-    return rows.select("vec_id").join(linked, "vec_id", "left").select(
+    return rows.select("vec_id").distinct().join(linked, "vec_id", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))

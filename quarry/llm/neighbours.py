@@ -118,7 +118,7 @@ class Graph:
 def nearest_neighbours(rows: DataFrame, queries: DataFrame, k: int = 5, shard_rows: int = 4096) -> DataFrame:
     """The ``k`` nearest ``rows`` of every row of ``queries`` by cosine, without the query's own id.
 
-    Both have vec_id and embedding; unusable vectors take no part. Equal vectors are indexed once
+    Both have vec_id and embedding; unusable vectors take no part, and repeated rows of a vec_id count once. Equal vectors are indexed once
     with their k + 1 smallest ids, which is all that a result can show of them. Every shard's graph
     answers every query; exact cosines in double precision, then smaller ids, decide the merge.
     Returns query_id, rank, vec_id, score.
