@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences: language, toxicity, near copies, packing.
 
 Every stage takes (spark, docs, data_dir) and works on all that the stage before it kept. The first
-three return the columns of ``documents``; the last returns pieces with their sequences.
+three return the columns of ``documents``; the last returns pieces with their sequences. Null texts go
+at the first stage. Rows that share a doc_id are one document, so they stay or go together. Nulls in
+other columns, further columns and empty tables pass through.
 """
 
 from __future__ import annotations
