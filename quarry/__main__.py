@@ -53,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job}", file=sys.stderr)
         return 2
     spark = build_session(f"quarry-{args.job}", master=args.master)
-    catalogue[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.out)
+    catalogue[args.job](spark, args.data_dir).write.parquet(args.out)
     return 0
 
 

@@ -44,7 +44,7 @@ def births_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_clean_births(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the cleaned births table as Parquet."""
-    births_clean(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    births_clean(spark, data_dir).write.parquet(out_path)
 
 
 def _weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def claims_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_exploration(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the column profile of both claims tables as Parquet."""
-    claims_exploration(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    claims_exploration(spark, data_dir).write.parquet(out_path)
 
 
 def claims_frequency_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def fill_missing(df: DataFrame, fills: list) -> DataFrame:
 def write_imputed(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write the training claims with every missing value filled by median or mode."""
     fills = [tuple(r) for r in claims_impute_median_mode(spark, data_dir).collect()]
-    fill_missing(train_table(spark, data_dir), fills).write.mode("overwrite").parquet(out_path)
+    fill_missing(train_table(spark, data_dir), fills).write.parquet(out_path)
 
 
 def claims_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

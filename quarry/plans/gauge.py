@@ -169,7 +169,7 @@ def gauge_holdout_coverage(spark: SparkSession, data_dir: str, held_out: list[fl
 
 def write_calibration_fits(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write each gauge's calibration fit (intercept, slope, sigma, t value) as Parquet."""
-    _calibration(_level_means(spark, data_dir), ["gauge_id"]).write.mode("overwrite").parquet(out_path)
+    _calibration(_level_means(spark, data_dir), ["gauge_id"]).write.parquet(out_path)
 
 
 def gauge_local_smooth(spark: SparkSession, data_dir: str, span: float = 0.75, points: int = 50) -> DataFrame:

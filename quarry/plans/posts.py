@@ -43,9 +43,9 @@ def write_posts(spark: SparkSession, data_dir: str, posts_path: str, quarantine_
     parsed = src.parse_post_lines(post_lines(spark, data_dir)).cache()
     try:
         parsed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "reason") \
-            .write.mode("overwrite").parquet(quarantine_path)
+            .write.parquet(quarantine_path)
         src.dedupe_posts(parsed.filter(F.col("reason").isNull()).select(*src.POST_COLUMNS)) \
-            .write.mode("overwrite").parquet(posts_path)
+            .write.parquet(posts_path)
     finally:
         parsed.unpersist()
 

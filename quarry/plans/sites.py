@@ -321,7 +321,7 @@ def site_scan_significance(spark: SparkSession, data_dir: str, r: int = SCAN_RUN
 
 def write_interval_counts(spark: SparkSession, data_dir: str, out_path: str) -> None:
     """Write per-genome interval counts as Parquet."""
-    site_interval_counts(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    site_interval_counts(spark, data_dir).write.parquet(out_path)
 
 
 # DuckDB statements of the same results, used by the tests as independent checks.

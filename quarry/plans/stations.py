@@ -182,10 +182,10 @@ def write_kmeans_runs(spark: SparkSession, data_dir: str, out_dir: str, **params
     """
     points = station_vectors(spark, data_dir)
     centers, moved, _ = fit_kmeans_runs(spark, points, **params)
-    _run_table(spark, points, centers, moved).write.mode("overwrite").parquet(f"{out_dir}/runs")
+    _run_table(spark, points, centers, moved).write.parquet(f"{out_dir}/runs")
     km.entropy_of_prefixes(km.run_labels(points, "station", "vec", centers), "labels", len(centers)) \
-        .write.mode("overwrite").parquet(f"{out_dir}/stability")
-    station_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        .write.parquet(f"{out_dir}/stability")
+    station_quarantine(spark, data_dir).write.parquet(f"{out_dir}/quarantine")
 
 
 def station_kmeans_best_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, **params) -> DataFrame:
