@@ -1,15 +1,17 @@
-"""Byte-pair encoding at corpus speed: each distinct piece of text goes through the tokenizer once per worker."""
+"""Byte-pair encoding at corpus speed, with the ids of the tokenizers library."""
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,16 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 
 # How the byte-level vocabulary cuts a text into pieces before it merges their bytes.
 BYTE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# How the word vocabulary cuts a lower-cased text; white space between the pieces is dropped.
+WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+# Characters that Python and the tokenizers library surely treat alike: without combining marks, so that composing
+# them changes nothing, and with one lower case whatever stands beside them. The mark of a word end is not among them.
+_PLAIN = re.compile(
+    "[\\x00\\x02-\\x1b\\x20-\u017f\u0388-\u03a1\u03a4-\u03ce\u0400-\u045f\u05d0-\u05ea\u0621-\u063a\u0641-\u064a"
+    "\u2010-\u2027\u2030-\u205e\u3001-\u3003\u3008-\u3011\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3\uff01-\uff5e"
+    "\U0001f300-\U0001f64f]*")
 _WORD_START = re.compile(r" (?=\S)")
 _LONG_SPACE = re.compile(r"\s{50000}")
 
@@ -83,6 +95,46 @@ class ByteEncoder:
         return b"".join([*ids, _packed(self.fast.encode_ordinary(text[at:] if at else text))])
 
 
+class WordEncoder:
+    """Ids and decoded text under the vocabulary with word ends, the same as the tokenizers library gives.
+
+    The merges are handed to tiktoken as ranks of byte strings in which a mark byte stands for the
+    end of a word; joining it to the last byte comes before all merges. Texts with other than plain
+    characters or special tokens go through the tokenizers library itself.
+    """
+
+    mark = "\x01"
+
+    def __init__(self, folder: str | None = None):
+        self.tokenizer = open_tokenizer(folder, WORD_VOCABULARY)
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)) as file:
+            model = json.load(file)["model"]
+        # Byte-level vocabularies write each byte as a visible character: itself, or the next one from 256 on.
+        shown = [b for b in range(256) if 33 <= b <= 126 or b >= 161 and b != 173]
+        hidden = [b for b in range(256) if b not in shown]
+        letters = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        tokens = [*letters, *(c + WORD_END for c in letters), *("".join(pair) for pair in model["merges"])]
+        ranks = {}
+        for rank, token in enumerate(tokens):
+            word = token.removesuffix(WORD_END)
+            ranks[bytes(letters[c] for c in word) + (self.mark.encode() if word != token else b"")] = rank
+        self.tokens, self.ids = tokens, np.array([model["vocab"][t] for t in tokens], "<u4")
+        self.fast = tiktoken.Encoding("words", pat_str=f"[^{self.mark}]+{self.mark}", mergeable_ranks=ranks, special_tokens={})
+        self.pieces = regex.compile(WORD_PIECES)
+
+    def encode(self, text: str) -> tuple[bytes, str]:
+        """Little-endian unsigned 32-bit ids, and the text they decode to."""
+        if _PLAIN.fullmatch(text) and not any(s in text for s in self.special):
+            pieces = self.pieces.findall(text.lower())
+            if not pieces:
+                return b"", ""
+            found = self.fast.encode_ordinary(self.mark.join(pieces) + self.mark)
+            return self.ids[found].tobytes(), " ".join([self.tokens[i] for i in found])
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return _packed(ids), self.tokenizer.decode(ids, skip_special_tokens=False)
+
+
 class ChunkEncoder:
     """Ids and decoded text under a vocabulary that drops white space, by content-defined chunks.
 
@@ -93,30 +145,21 @@ class ChunkEncoder:
     both encodings agree exactly.
     """
 
-    def __init__(self, folder: str | None = None, mean_chunk: int = 512):
-        self.tokenizer = open_tokenizer(folder, WORD_VOCABULARY)
-        self.words = _Memo(self._word)
-        self.chunks = _Memo(self._chunk, most=20_000)
+    def __init__(self, folder: str | None = None, mean_chunk: int = 512, chunks_kept: int = 20_000):
+        self.encoder = WordEncoder(folder)
+        self.words = _Memo(self.encoder.encode)
+        self.chunks = _Memo(self._chunk, most=chunks_kept)
         self.mask = np.uint32((1 << max(1, int(mean_chunk).bit_length() - 1)) - 1)
         self.table = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
-    def _word(self, word: str) -> tuple[bytes, str]:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return _packed(ids), self.tokenizer.decode(ids, skip_special_tokens=False)
-
-    def _words(self, words: list[str]) -> tuple[bytes, str]:
-        found = [self.words[w] for w in words]
-        return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
-
     def _chunk(self, raw: bytes) -> tuple[str, bytes, str, str | None]:
         """(cut word at the start, ids between, decoded between, cut word at the end or None if it is all one word)."""
         text = raw.decode()
-        words = text.split()
-        head = "" if text[:1].isspace() else words.pop(0) if words else ""
-        if not words and not text[-1:].isspace() and head == text:
+        head = "" if text[:1].isspace() else "".join(text.split(None, 1)[:1])
+        if head == text:
             return head, b"", "", None
-        tail = "" if text[-1:].isspace() or not words else words.pop()
-        return head, *self._words(words), tail
+        tail = "" if text[-1].isspace() else text.rsplit(None, 1)[-1]
+        return head, *self.encoder.encode(text[len(head):len(text) - len(tail)]), tail
 
     def cuts(self, raw: np.ndarray) -> np.ndarray:
         """Chunk ends in UTF-8 ``raw``: where the hash of the last eight bytes is 0 under the mask, at whole characters."""
@@ -135,7 +178,7 @@ class ChunkEncoder:
         """Ids and decoded text of one text, given its chunk ends."""
         # Python counts these as white space, the tokenizers library does not.
         if any(c in raw for c in (b"\x1c", b"\x1d", b"\x1e", b"\x1f")):
-            return self._word(raw.decode())
+            return self.encoder.encode(raw.decode())
         ids, decoded, open_word, at = [], [], "", 0
         for end in [*cuts, len(raw)]:
             head, middle, text, tail = self.chunks[raw[at:end]]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quarry.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, ByteEncoder, encode_documents, open_tokenizer
+from quarry.llm.tokens import BYTE_VOCABULARY, WORD_VOCABULARY, ByteEncoder, WordEncoder, encode_documents, open_tokenizer
 
 PARTS = ["the", " the", "  ", "\n\n", " \t", "\x1c", "\x85", " ", "'s", "'LL", "’re", "12", "½", "Ⅷ", "é", "é", "ß", "中文", "🙂",
          "‍", "<|endoftext|>", "<|endof", "!!", " ...", "_", "\x00", "ﬁ", "İ", "x" * 300, " ", "﻿", "ʼn"]
@@ -31,3 +31,19 @@ def test_word_ids_of_many_texts_at_once_equal_the_library(spark):
         ids = library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.n_tokens == len(ids)
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
+
+
+def test_word_ids_of_every_character_equal_the_library():
+    encoder, library = WordEncoder(), open_tokenizer(None, WORD_VOCABULARY)
+    characters = [chr(c) for c in [*range(0xd800), *range(0xe000, 0x20000)]]
+    for at in range(0, len(characters), 64):
+        text = " ".join(f"Ab{c}c {c}1{c}" for c in characters[at:at + 64])
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text)[0] == np.array(ids, "<u4").tobytes(), hex(ord(characters[at]))
+
+
+def test_every_entry_of_the_word_vocabulary_equals_the_library():
+    encoder, library = WordEncoder(), open_tokenizer(None, WORD_VOCABULARY)
+    for text in [*library.get_vocab(), "x" * 50_000, "ab" * 30_000, "Σ ΑΣ"]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text) == (np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)), text[:50]
