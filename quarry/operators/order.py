@@ -123,3 +123,21 @@ def positions(df: DataFrame, by: list[str], value: str) -> DataFrame:
     return runs.repartition(*by, "_from").select(
         *by, F.explode(F.sequence("_from", F.least(F.col("_from") + (RANK_RUN - 1), F.col("cum")))).alias("i"),
         value, "n")
+
+
+def rank_spans(df: DataFrame, by: str, value: str, share: float) -> DataFrame:
+    """Intervals that hold floor(share * n) readings of consecutive rank: ``by, low, high``.
+
+    One interval per distinct value with enough readings from it on. Its end is looked up within a
+    run of ranks, so no task holds a whole group.
+    """
+    cum = cumulative_counts(value_counts(df, [by], value), [by], value).withColumn("_first", F.col("cum") - F.col("c"))
+    starts = cum.select(by, F.explode(F.sequence(F.floor(F.col("_first") / RANK_RUN), F.floor((F.col("cum") - 1) / RANK_RUN)))
+                        .alias("_run"), F.col("_first").alias("_rank"), F.lit(0).alias("_asks"), F.col(value).alias("_value"))
+    last = F.col("_first") + F.floor(F.col("n") * share) - 1
+    asked = cum.where((last >= F.col("_first")) & (last < F.col("n"))).select(
+        by, F.floor(last / RANK_RUN).alias("_run"), last.alias("_rank"), F.lit(1).alias("_asks"), F.col(value).alias("_value"))
+    upto = Window.partitionBy(by, "_run").orderBy("_rank", "_asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.unionByName(asked).withColumn(
+        "high", F.last(F.when(F.col("_asks") == 0, F.col("_value")), ignorenulls=True).over(upto)).where(
+        "_asks = 1").select(by, F.col("_value").alias("low"), "high")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import norm_pdf, t_quantile, t_two_sided_p
+from quarry.operators.order import rank_spans
 from quarry.operators.regression import ols_by_group
 from quarry.sources.tables import read_table
 
@@ -172,27 +173,42 @@ def write_calibration_fits(spark: SparkSession, data_dir: str, out_path: str) ->
     _calibration(_level_means(spark, data_dir), ["gauge_id"]).write.parquet(out_path)
 
 
+def _nearest_radii(spans: DataFrame, limits: DataFrame, grid: DataFrame, points: int) -> DataFrame:
+    """Distance from every grid point to the farthest reading of the nearest share: gauge_id, i, g, radius.
+
+    The nearest readings are neighbours in rank, so the radius is the least of max(g - low, high - g)
+    over all ``spans``. Spans centred below g are bounded by their low end, the others by their high
+    end; only the innermost of each side counts, so spans are reduced to one row per grid cell first.
+    """
+    step = (F.col("hi") - F.col("lo")) / (points - 1)
+    cell = F.ceil(F.try_divide((F.col("low") + F.col("high")) / 2 - F.col("lo"), step)).cast("int")
+    cells = spans.join(limits, "gauge_id").groupBy(
+        "gauge_id", F.least(F.coalesce(cell, F.lit(0)), F.lit(points - 1)).alias("i")).agg(
+        F.max("low").alias("low"), F.min("high").alias("high"))
+    by = Window.partitionBy("gauge_id").orderBy("i")
+    return grid.join(cells, ["gauge_id", "i"], "left").select(
+        "gauge_id", "i", "g", F.least(
+            F.col("g") - F.max("low").over(by.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            F.min("high").over(by.rowsBetween(1, Window.unboundedFollowing)) - F.col("g")).alias("radius"))
+
+
 def gauge_local_smooth(spark: SparkSession, data_dir: str, span: float = 0.75, points: int = 50) -> DataFrame:
     """Tricube-weighted local quadratic fit of gain on density at an equally spaced grid per gauge.
 
-    Readings are first collapsed to distinct densities per gauge (count, sums of gain), so the
-    per-grid-point work is proportional to the number of distinct densities, not readings.
+    Readings are first collapsed to distinct densities per gauge (count, sum of gain). The radius of
+    every grid point comes from ranks, so no density is sorted once per grid point; the weighted sums
+    then meet the grid in each task and leave it as one row per grid point.
     """
     r = readings(spark, data_dir)
     pts = r.groupBy("gauge_id", "density").agg(F.count(F.lit(1)).alias("c"), F.sum("gain").alias("sy"))
-    g = r.groupBy("gauge_id").agg(F.count(F.lit(1)).alias("n"), F.min("density").alias("lo"),
-                                  F.max("density").alias("hi"))
-    grid = g.select("gauge_id", F.floor(F.col("n") * span).alias("q"),
-                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"), "lo", "hi") \
-        .withColumn("g", F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (points - 1))
-    j = grid.join(pts, "gauge_id").withColumn("u", F.col("density") - F.col("g")) \
-        .withColumn("d", F.abs(F.col("u")))
-    w = Window.partitionBy("gauge_id", "i").orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    j = j.withColumn("cum", F.sum("c").over(w))
-    radius = j.groupBy("gauge_id", "i").agg(F.min(F.when(F.col("cum") >= F.col("q"), F.col("d"))).alias("radius"))
-    j = j.join(radius, ["gauge_id", "i"])
-    wt = F.when(F.col("d") < F.col("radius"), F.pow(1 - F.pow(F.col("d") / F.col("radius"), 3), 3)).otherwise(0.0)
-    u = F.col("u")
+    g = r.groupBy("gauge_id").agg(F.min("density").alias("lo"), F.max("density").alias("hi"))
+    grid = g.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
+        "gauge_id", "i", (F.col("lo") + F.col("i") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("g"))
+    radii = _nearest_radii(rank_spans(r, "gauge_id", "density", span), g, grid, points)
+    fits = radii.groupBy("gauge_id").agg(F.collect_list(F.struct("i", "g", "radius")).alias("grid"))
+    j = pts.join(fits, "gauge_id").select("gauge_id", "density", "c", "sy", F.inline("grid"))
+    u = F.col("density") - F.col("g")
+    wt = F.when(F.abs(u) < F.col("radius"), F.pow(1 - F.pow(F.abs(u) / F.col("radius"), 3), 3)).otherwise(0.0)
     j = j.withColumn("w", wt)
     s = j.groupBy("gauge_id", "i", "g").agg(
         *[F.sum(F.col("w") * F.col("c") * u ** k).alias(f"s{k}") for k in range(5)],

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from quarry.functions.distributions import t_ppf
+from quarry.operators import order
 from quarry.plans import gauge
 from tests.conftest import assert_same_rows, duck
 
@@ -50,3 +51,16 @@ def test_intervals_and_coverage(spark, sf001):
     cov = gauge.gauge_holdout_coverage(spark, sf001).collect()
     assert {r.held_out for r in cov} == {0.002, 0.506}
     assert all((r.conf_low <= r.held_out <= r.conf_high) == r.covered for r in cov)
+
+
+@pytest.mark.parametrize("run", [3, 65_536])
+def test_rank_spans_against_sorted_lists(spark, monkeypatch, run):
+    monkeypatch.setattr(order, "RANK_RUN", run)
+    groups = {1: [5.0] * 9 + [1.0, 2.0, 2.0, 7.5], 2: [3.0], 3: [float(i * i % 17) for i in range(40)], 4: [4.0, 4.0]}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in [*values, None]], "g int, v double")
+    expected = set()
+    for g, values in groups.items():
+        values, q = sorted(values), math.floor(0.75 * len(values))
+        expected |= {(g, low, values[at + q - 1]) for low in values if q and (at := values.index(low)) + q <= len(values)}
+    found = [tuple(r) for r in order.rank_spans(rows, "g", "v", 0.75).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected
