@@ -36,17 +36,17 @@ def long_values(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = (), bl
     """
     items = []
     for c in cols:
-        typ = df.schema[c].dataType
+        typ, name = df.schema[c].dataType, "`" + c.replace("`", "``") + "`"
+        label = c.replace("\\", "\\\\").replace("'", "\\'")
         is_str = isinstance(typ, StringType)
-        miss = is_missing(df, c) if blank_is_missing else F.col(f"`{c}`").isNull()
-        items.append(F.struct(
-            F.lit(c).alias("col"),
-            (F.lit(None).cast("double") if is_str else F.col(f"`{c}`").cast("double")).alias("num"),
-            # Integers also travel as text: doubles would merge large ones.
-            (F.col(f"`{c}`").cast("string") if is_str or isinstance(typ, IntegralType)
-             else F.lit(None).cast("string")).alias("str"),
-            miss.alias("missing")))
-    return df.select(*keep, F.explode(F.array(*items)).alias("_v")).select(*keep, "_v.*")
+        # Integers also travel as text: doubles would merge large ones.
+        num = "null" if is_str else name
+        text = name if is_str or isinstance(typ, IntegralType) else "null"
+        missing = f"{name} is null" + (f" or {name} = ''" if is_str and blank_is_missing else "")
+        items.append(f"named_struct('col', '{label}', 'num', cast({num} as double), 'str', cast({text} as string), "
+                     f"'missing', {missing})")
+    # One SQL text: building hundreds of columns call by call takes longer than reading a small table.
+    return df.select(*keep, F.explode(F.expr(f"array({', '.join(items)})")).alias("_v")).select(*keep, "_v.*")
 
 
 def value_profile(long: DataFrame, by: Sequence[str] = ("col",)) -> DataFrame:

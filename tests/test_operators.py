@@ -114,3 +114,12 @@ def test_positions_of_a_value_repeated_very_often(spark):
     got = positions(repeated, ["g"], "v").agg(F.count("*"), F.countDistinct("i"), F.min("i"), F.max("i"),
                                               F.sum(F.when(F.col("v") == 1.0, F.col("i")))).first()
     assert tuple(got) == (200_000, 200_000, 1, 200_000, 6)
+
+
+def test_long_values_of_odd_column_names(spark):
+    df = spark.createDataFrame([(1, "", 2.5, 2**60 + 1), (2, None, None, None)],
+                               "k int, `it's` string, `a``b\\c` double, `d.e` long")
+    found = sorted(tuple(r) for r in long_values(df, df.columns[1:], ["k"]).filter("k = 1").collect())
+    assert found == [(1, "a`b\\c", 2.5, None, False), (1, "d.e", float(2**60), str(2**60 + 1), False),
+                     (1, "it's", None, "", True)]
+    assert long_values(df, df.columns[1:]).filter("missing").count() == 4
