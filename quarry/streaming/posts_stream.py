@@ -1,9 +1,9 @@
 """Streaming post ingest with Structured Streaming, and counts over the posts ingested so far.
 
-Raw post lines are read as a file stream. Each micro-batch is written by ``foreachBatch`` into its
-own epoch folder with overwrite, so a batch replayed after a failure replaces its own output instead
-of duplicating it; the checkpoint records which offsets were committed, so a restarted query resumes
-after the last committed batch.
+Raw post lines are read as a file stream. ``foreachBatch`` writes every attempt at a micro-batch into a
+folder of its own and never removes one; a batch replayed after a failure counts once when read. The
+checkpoint records which offsets were committed, so a restarted query resumes after the last
+committed batch.
 
 A re-delivered post may arrive arbitrarily late and may differ from the first copy. The posts table
 keeps the smallest line_id per post id when read, and the counts are taken from that table, so they
@@ -13,6 +13,7 @@ agree with it after every batch and the stream holds no state that grows with th
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,13 @@ def _table_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _epoch_writer(out_dir: str, split_invalid: bool):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        parsed = batch.persist()
+        parsed, attempt = batch.persist(), os.path.join(f"epoch={epoch_id}", f"attempt={time.time_ns()}")
         try:
             valid = parsed.filter(F.col("reason").isNull()).select(*src.POST_COLUMNS)
-            valid.write.mode("overwrite").parquet(os.path.join(out_dir, "posts", f"epoch={epoch_id}"))
+            valid.write.parquet(os.path.join(out_dir, "posts", attempt))
             if split_invalid:
                 parsed.filter(F.col("reason").isNotNull()).select("line_id", "file_name", "reason") \
-                    .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", f"epoch={epoch_id}"))
+                    .write.parquet(os.path.join(out_dir, "quarantine", attempt))
         finally:
             parsed.unpersist()
     return write
@@ -75,12 +76,15 @@ def read_ingested_posts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "quarantine")).select("line_id", "file_name", "reason")
+    """Rejected lines as written so far, from the last attempt at every micro-batch."""
+    raw = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    last = raw.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return raw.join(last, ["epoch", "attempt"]).select("line_id", "file_name", "reason")
 
 
 def _posts_schema() -> str:
     return ("line_id bigint, post_id string, user_id string, created_at timestamp, text string, "
-            "file_name string, epoch int")
+            "file_name string, epoch int, attempt bigint")
 
 
 def _run_to_end(query: StreamingQuery) -> None:

@@ -93,3 +93,15 @@ def test_counts_use_the_first_copy_of_a_changed_post(spark, tmp_path):
     assert sorted(map(tuple, tokens.collect())) == [(3, "copy", 1), (3, "first", 1)]
     hours = ps.stream_hourly_group_posts(spark, str(tmp_path)).select(F.unix_seconds("hour") % 86400, "n_posts")
     assert [tuple(r) for r in hours.collect()] == [(36000, 1)]
+
+
+def test_replayed_batch_counts_once(spark, tmp_path):
+    # Made-up lines: a post, a post without id, and two broken lines that are alike.
+    lines = spark.createDataFrame([(1, "f", '{"id_str":"7","user":{"id_str":"u"},"text":"a"}'),
+                                   (2, "f", '{"user":{"id_str":"u"},"text":"b"}'), (3, "f", "{"), (3, "f", "{")],
+                                  "line_id long, file_name string, value string")
+    write = ps._epoch_writer(str(tmp_path), True)
+    for _ in range(2):
+        write(ps.src.parse_post_lines(lines), 0)
+    assert sorted(r.line_id for r in ps.read_ingested_posts(spark, str(tmp_path)).collect()) == [1, 2]
+    assert [r.line_id for r in ps.read_quarantine(spark, str(tmp_path)).collect()] == [3, 3]
