@@ -132,7 +132,7 @@ def test_neighbours_recall_and_ties(spark):
 
 
 def test_license_phrases_and_templates(spark):
-    docs = spark.createDataFrame([(1, "MIT license, mit-LICENSE"), (2, licenses.TEMPLATES["bsd"]), (3, None), (4, "mit")],
+    docs = spark.createDataFrame([(1, "MIT license, mit-LICENSE"), (2, licenses.OPENINGS["bsd"]), (3, None), (4, "mit")],
                                  "doc_id long, text string")
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels)
            for r in licenses.scan_licenses(docs).collect()}
