@@ -84,7 +84,7 @@ def _join(units: np.ndarray, places: np.ndarray, copies: np.ndarray, a: range, b
         links.union(a.start + int(rows[i]), b.start + j)
 
 
-def near_duplicate_vectors(rows: DataFrame, least: float = 0.95, block_rows: int = 2048) -> DataFrame:
+def near_duplicate_vectors(rows: DataFrame, least: float = 0.95, block_rows: int = 8192) -> DataFrame:
     """Link all rows of (vec_id, embedding) whose cosine is at least ``least``.
 
     Equal vectors form one class with a count. Classes are sorted by the cells of a grid on the
