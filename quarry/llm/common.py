@@ -12,10 +12,15 @@ from quarry.session import fresh_path
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, which also cuts its lineage."""
+    """``df`` written once to the shared folder and read back, which also cuts its lineage.
+
+    The files are deleted when the application ends, so a result that is read from them must be used or saved by then.
+    """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     df.write.parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(df.schema).parquet(path)
 
 
