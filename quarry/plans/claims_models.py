@@ -1,4 +1,4 @@
-"""Models of the claims target: logistic regression, random forest and boosted trees on MLlib.
+"""Models of the claims target: logistic regression and boosted trees on MLlib, and a random forest.
 
 Feature preparation keeps the row key throughout: string columns get the shared 1-based ordinal
 codes (train levels first), every missing value is then filled with -1, and the count of missing
@@ -11,9 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +21,7 @@ from quarry.operators.classify import (
     assemble, balanced_folds, class1_probability, permuted_copies, with_cyclic_partner,
 )
 from quarry.operators.clean import is_missing, row_missing_count
+from quarry.operators.forest import Trees
 from quarry.operators.profile import long_values
 from quarry.plans import claims as cl
 from quarry.session import fresh_path, shared_dir
@@ -122,10 +121,8 @@ def claims_learning_curve(spark: SparkSession, data_dir: str, rounds: int = 1200
     return spark.createDataFrame([(i, loss / 2) for i, loss in enumerate(losses, 1)], "rounds int, holdout_loss double")
 
 
-def _forest(seed: int = 1, trees: int = 100, mtry: int = 10) -> RandomForestClassifier:
-    return RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=trees,
-                                  featureSubsetStrategy=str(mtry), bootstrap=False, subsamplingRate=0.632,
-                                  maxDepth=30, minInstancesPerNode=5, seed=seed)
+def _forest(seed: int = 1, trees: int = 100, mtry: int = 10) -> Trees:
+    return Trees(trees=trees, mtry=mtry, share=0.632, max_depth=30, min_rows=5, seed=seed)
 
 
 def _forest_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
