@@ -44,8 +44,11 @@ def with_cyclic_partner(df: DataFrame, key: str, vec_col: str, seed: int) -> Dat
 
 
 def permuted_copies(df: DataFrame, vec_col: str, n_features: int) -> DataFrame:
-    """One copy of every row per feature j, with feature j taken from the row's partner."""
+    """One copy of every row per feature j, with feature j taken from the row's partner.
+
+    The rows are dealt over all shuffle partitions first: their copies are many, however few they are.
+    """
     j = F.explode(F.sequence(F.lit(0), F.lit(n_features - 1))).alias("j")
-    out = df.select("*", j)
+    out = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))).select("*", j)
     return out.withColumn(vec_col, array_to_vector(F.transform(
         vector_to_array(F.col(vec_col)), lambda x, i: F.when(i == F.col("j"), F.element_at(vector_to_array(F.col("partner")), i + 1)).otherwise(x))))

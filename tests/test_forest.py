@@ -2,7 +2,7 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from quarry.operators.classify import assemble
+from quarry.operators.classify import assemble, permuted_copies
 from quarry.operators.forest import Trees
 from tests.test_claims_models import planted
 
@@ -23,3 +23,9 @@ def test_large_pure_leaves_stay_whole(spark):
     model = Trees(trees=3, share=0.7, branch_rows=50).fit(data)
     assert all(600 < rows < 800 for rows in model.nodes.counts[model.roots].sum(1))
     assert model.transform(data).filter("prediction != label").count() < 30
+
+
+def test_copies_of_few_rows_are_spread(spark):
+    rows = assemble(spark.range(4, numPartitions=1).selectExpr("id", "double(id) AS x"), ["x"]).withColumn("partner", F.col("features"))
+    copies = permuted_copies(rows, "features", 1)
+    assert copies.count() == 4 and copies.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
