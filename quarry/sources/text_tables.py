@@ -20,9 +20,12 @@ def parse_whitespace_table(lines: DataFrame, key: str, text: str, columns: Seque
     ``reason`` is null for a well-formed line and names the problem otherwise. Decimal columns
     become doubles and the others ints; ``na_tokens`` become null.
     """
+    # One-element generators keep one split and one parse per line: otherwise the optimizer copies
+    # both into every column, and into every filter on a column.
     stripped = F.regexp_replace(F.col(text), r"^[ \t\r]+|[ \t\r]+$", "")
     fields = F.split(stripped, r"[ \t]+")
-    staged = lines.select(key, stripped.alias("_s"), fields.alias("_f"))
+    staged = lines.select(key, F.explode(F.array(F.struct(stripped.alias("_s"), fields.alias("_f")))).alias("_l")) \
+        .select(key, "_l._s", "_l._f")
     header = " ".join(columns)
     staged = staged.filter((F.col("_s") != "") & F.col("_s").isNotNull()) \
         .filter(F.array_join("_f", " ") != header)
@@ -35,5 +38,5 @@ def parse_whitespace_table(lines: DataFrame, key: str, text: str, columns: Seque
         typ = "double" if c in decimal_cols else "int"
         out[c] = F.when(is_na, F.lit(None).cast(typ)).otherwise(tok.try_cast(typ))
         bad = bad.when(~is_na & (~tok.rlike(pattern) | out[c].isNull()), F.lit(f"bad {c}"))
-    return staged.select(key, *[F.when(F.size("_f") == len(columns), v).alias(c) for c, v in out.items()],
-                         bad.alias("reason"))
+    parsed = F.struct(*[F.when(F.size("_f") == len(columns), v).alias(c) for c, v in out.items()], bad.alias("reason"))
+    return staged.select(key, F.explode(F.array(parsed)).alias("_r")).select(key, "_r.*")

@@ -71,3 +71,9 @@ def test_like_tree_error_rates(spark, sf001):
     assert math.isclose(rows[0].overall_error, wrong / total)
     base = max(sum(r.n for r in rows if r.actual == a) for a in (0, 1)) / total
     assert rows[0].overall_error <= 1 - base + 1e-12
+
+
+def test_each_line_is_split_once(spark, sf001):
+    parsed = survey.survey_parse(spark, sf001).filter("time > 0 AND sex = 1")
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") <= 2 and plan.count("split(") == 1
