@@ -1,13 +1,19 @@
 """Text operators: record and sentence splitting, word tokens and n-gram counting.
 
 All splitting and token extraction stays inside JVM expressions (``split``, ``regexp_extract_all``,
-higher-order array functions), so a corpus is processed by whole-stage code without Python.
+higher-order array functions). Only the counting of sorted n-grams runs in Python, on Arrow batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 # A word token: a maximal run of Unicode letters, Unicode digits/numbers and underscore.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
@@ -56,30 +62,83 @@ def normalize_sentences(sentences: DataFrame, text_col: str = "sentence") -> Dat
             .drop("_toks"))
 
 
-def ngram_windows(tokens: Column, max_n: int = 5, min_n: int = 1) -> Column:
-    """Array of ``struct(n, ngram)`` for every window of ``min_n..max_n`` consecutive tokens."""
-    size = F.size(tokens)
-    per_n = F.transform(
-        F.sequence(F.lit(min_n), F.least(F.lit(max_n), size)),
-        lambda n: F.transform(
-            F.sequence(F.lit(1), size - n + 1),
-            lambda i: F.struct(n.cast("int").alias("n"),
-                               F.array_join(F.slice(tokens, i, n), " ").alias("ngram"))))
-    # sequence(1, 0) counts down, so guard sentences shorter than min_n.
-    return F.when(size >= min_n, F.flatten(per_n)).otherwise(F.array())
+def ngram_windows(tokens: Column, max_n: int = 5) -> Column:
+    """For every token, the ``max_n`` tokens from there on (fewer at the end) joined by single spaces."""
+    return F.when(F.size(tokens) > 0, F.transform(
+        F.sequence(F.lit(1), F.size(tokens)), lambda i: F.array_join(F.slice(tokens, i, max_n), " "))).otherwise(F.array())
 
 
 def ngram_counts(sentences: DataFrame, tokens_col: str, group_cols: list[str] | None = None,
                  max_n: int = 5) -> DataFrame:
     """Occurrences of every n-gram (n = 1..max_n) within sentences, grouped by ``group_cols``.
 
-    The explode feeds a hash aggregate with map-side partial counts, so only one partial row per
-    distinct (group, n, ngram) and task crosses the shuffle.
+    Every n-gram begins a window, so only the windows are shuffled, dealt by their first two tokens. Sorted
+    windows hold equal n-grams one after another: each task counts them in one pass and keeps no table of them.
+    Single tokens may begin windows of many tasks, so their counts are added up once more. Tokens hold no
+    spaces or control characters, as those of ``word_tokens``.
     """
-    group_cols = group_cols or []
-    grams = sentences.select(*group_cols, F.explode(ngram_windows(F.col(tokens_col), max_n)).alias("g"))
-    return (grams.groupBy(*group_cols, F.col("g.n").alias("n"), F.col("g.ngram").alias("ngram"))
-            .agg(F.count(F.lit(1)).alias("cnt")))
+    keys = group_cols or []
+    windows = sentences.select(*keys, F.explode(ngram_windows(F.col(tokens_col), max_n)).alias("ngram")) \
+        .repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, F.substring_index("ngram", " ", 2))
+    single = windows.groupBy(*keys, F.lit(1).alias("n"), F.substring_index("ngram", " ", 1).alias("ngram")) \
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    if max_n == 1:
+        return single
+    schema = StructType([*(windows.schema[k] for k in keys), StructField("n", IntegerType(), False),
+                         StructField("ngram", StringType(), False), StructField("cnt", LongType(), False)])
+    return single.unionByName(windows.sortWithinPartitions(*keys, "ngram").mapInArrow(_prefix_counter(keys, max_n), schema))
+
+
+def _prefix_counter(keys: list[str], max_n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the first 2..max_n tokens of sorted windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: dict[int, pa.Table] = {}  # the last n-gram of each n may go on in the next batch
+        for batch in filter(len, batches):
+            for n, found in _prefixes(batch, max_n):
+                counted = _runs(pa.concat_tables([last[n], found]) if n in last else found, keys)
+                last[n] = counted.slice(len(counted) - 1)
+                yield from counted.slice(0, len(counted) - 1).to_batches()
+        for counted in last.values():
+            yield from counted.to_batches()
+    return run
+
+
+def _prefixes(batch: pa.RecordBatch, max_n: int) -> Iterator[tuple[int, pa.Table]]:
+    """For each n from 2 the windows of at least n tokens, cut after n, each with count 1."""
+    windows = batch.column("ngram").cast(pa.string())
+    offsets = np.frombuffer(windows.buffers()[1], np.int32)[windows.offset:][:len(windows) + 1].astype(np.int64)
+    text = np.frombuffer(windows.buffers()[2] or b"", np.uint8)
+    spaces = np.flatnonzero(text == ord(" "))
+    first = np.searchsorted(spaces, offsets)
+    size = np.diff(first) + 1
+    spaces = np.append(spaces, np.zeros(max_n, np.int64))
+    for n in range(2, max_n + 1):
+        rows = np.flatnonzero(size >= n)
+        if not len(rows):
+            return
+        end = np.where(size[rows] == n, offsets[rows + 1], spaces[first[rows] + n - 1])
+        length = end - offsets[rows]
+        to = np.append(0, length.cumsum())
+        cut = text[np.arange(to[-1]) + np.repeat(offsets[rows] - to[:-1], length)]
+        ngram = pa.StringArray.from_buffers(len(rows), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(cut))
+        kept = batch.drop_columns(["ngram"]).take(pa.array(rows)) if batch.num_columns > 1 else None
+        columns = dict(zip(kept.schema.names, kept.columns)) if kept else {}
+        yield n, pa.table(columns | {"n": pa.array(np.full(len(rows), n, np.int32)), "ngram": ngram,
+                                     "cnt": pa.array(np.ones(len(rows), np.int64))})
+
+
+def _runs(rows: pa.Table, keys: list[str]) -> pa.Table:
+    """Neighbouring rows with equal keys and n-gram as one row with their counts added."""
+    new = np.ones(len(rows), bool)
+    new[1:] = False
+    for name in [*keys, "ngram"]:
+        column = rows.column(name).combine_chunks()
+        if name in keys:  # null keys are equal
+            column = column.dictionary_encode("encode").indices
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    begin = np.flatnonzero(new)
+    counts = np.add.reduceat(rows.column("cnt").to_numpy(), begin)
+    return rows.take(pa.array(begin)).set_column(rows.schema.get_field_index("cnt"), "cnt", pa.array(counts))
 
 
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,

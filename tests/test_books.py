@@ -1,6 +1,8 @@
+from collections import Counter
+
 from pyspark.sql import functions as F
 
-from quarry.operators.text import ngram_counts, split_records, split_sentences, word_tokens
+from quarry.operators.text import ngram_counts, ngram_windows, split_records, split_sentences, word_tokens
 from quarry.plans import books
 from tests.conftest import assert_same_rows, duck
 
@@ -26,6 +28,32 @@ def test_ngrams_do_not_cross_sentences(spark):
     assert rows[(2, "a b")] == 2 and rows[(2, "b c")] == 1 and (2, "b a") not in rows
 
 
+def test_one_window_per_token_is_shuffled(spark):
+    df = spark.createDataFrame([(["a", "b", "c"],), ([],)], "t array<string>")
+    assert [r[0] for r in df.select(ngram_windows(F.col("t"), 2)).collect()] == [["a b", "b c", "c"], []]
+
+
+def test_ngram_counts_over_many_batches(spark):
+    # Made-up sentences whose words begin alike; batches are so short that equal n-grams lie in several.
+    words = ["a", "ab", "a_b", "é", "ab1"]
+    rows = [(None if i % 3 == 0 else i % 3, [words[i * j * j % 5] for j in range(i % 9)]) for i in range(200)]
+    want = Counter((g, n, " ".join(t[i:i + n])) for g, t in rows for n in range(1, 6) for i in range(len(t) - n + 1))
+    df = spark.createDataFrame(rows, "g int, t array<string>")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = ngram_counts(df, "t", ["g"]).collect()
+        total = ngram_counts(df, "t").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(got) == len(want) and {(r.g, r.n, r.ngram): r.cnt for r in got} == want
+    overall = Counter()
+    for (_, n, ngram), cnt in want.items():
+        overall[n, ngram] += cnt
+    assert len(total) == len(overall) and {(r.n, r.ngram): r.cnt for r in total} == overall
+
+
 def test_records_strip_bom_and_drop_empty_tail(spark):
     body = "﻿one\r\ntwo\r\n\r\n\r\n\r\nthree\r\n\r\n"
     df = spark.createDataFrame([(7, body)], "book_id long, body string")
