@@ -54,6 +54,28 @@ def test_ngram_counts_over_many_batches(spark):
     assert len(total) == len(overall) and {(r.n, r.ngram): r.cnt for r in total} == overall
 
 
+def test_top_ngrams_per_book(spark, tmp_path):
+    # Made-up books: each word follows from the place, so some n-grams repeat and many counts tie.
+    bodies = {b: ". ".join(" ".join(f"W{i * i * (b + j) % 7}" for i in range(j % 8)) for j in range(60)) for b in (1, 2)}
+    spark.createDataFrame(list(bodies.items()), "book_id long, body string").write.parquet(str(tmp_path / "books.parquet"))
+    want = []
+    for b, body in bodies.items():
+        sentences = [s.lower().split() for s in body.split(". ")]
+        for n in range(1, 6):
+            counts = Counter(" ".join(t[i:i + n]) for t in sentences for i in range(len(t) - n + 1))
+            top = sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:5]
+            want += [(b, n, k, ngram, cnt) for k, (ngram, cnt) in enumerate(top, 1)]
+    assert sorted(map(tuple, books.book_top_ngrams_per_book(spark, str(tmp_path)).collect())) == want
+
+
+def test_ngrams_are_dealt_once_by_their_first_two_tokens(spark):
+    df = spark.createDataFrame([(1, [f"w{i * j % 11}" for i in range(30)]) for j in range(1, 11)], "book int, t array<string>")
+    dealt = ngram_counts(df, "t", ["book"]).filter("n > 1").select(
+        "book", F.substring_index("ngram", " ", 2).alias("head"), F.spark_partition_id().alias("task"))
+    tasks = dealt.groupBy("book", "head").agg(F.collect_set("task").alias("tasks")).collect()
+    assert {len(r.tasks) for r in tasks} == {1} and len({r.tasks[0] for r in tasks}) > 1
+
+
 def test_records_strip_bom_and_drop_empty_tail(spark):
     body = "﻿one\r\ntwo\r\n\r\n\r\n\r\nthree\r\n\r\n"
     df = spark.createDataFrame([(7, body)], "book_id long, body string")
