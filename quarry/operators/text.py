@@ -64,8 +64,39 @@ def normalize_sentences(sentences: DataFrame, text_col: str = "sentence") -> Dat
 
 def ngram_windows(tokens: Column, max_n: int = 5) -> Column:
     """For every token, the ``max_n`` tokens from there on (fewer at the end) joined by single spaces."""
-    return F.when(F.size(tokens) > 0, F.transform(
-        F.sequence(F.lit(1), F.size(tokens)), lambda i: F.array_join(F.slice(tokens, i, max_n), " "))).otherwise(F.array())
+    @F.arrow_udf("array<string>")
+    def windows(joined: pa.Array) -> pa.Array:
+        text, offsets, spaces, first = _spaced(joined)
+        size = np.where(np.diff(offsets) > 0, np.diff(first) + 1, 0)
+        rows = np.append(0, size.cumsum())
+        number = np.arange(rows[-1]) - np.repeat(rows[:-1], size)  # of the token in its sentence
+        space = np.repeat(first[:-1], size) + number
+        begin = np.where(number == 0, np.repeat(offsets[:-1], size), spaces.take(space - 1, mode="clip") + 1)
+        end = np.where(number + max_n >= np.repeat(size, size), np.repeat(offsets[1:], size),
+                       spaces.take(space + max_n - 1, mode="clip"))
+        return pa.ListArray.from_arrays(pa.array(rows, pa.int32()), _cut(text, begin, end))
+
+    return windows(F.coalesce(F.array_join(tokens, " "), F.lit("")))
+
+
+def _spaced(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a string column, where its rows begin and end, its spaces (never none) and the first space of each row."""
+    column = column.cast(pa.string())
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:][:len(column) + 1].astype(np.int64)
+    text = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    spaces = np.flatnonzero(text == ord(" "))
+    return text, offsets, spaces if len(spaces) else np.zeros(1, np.int64), np.searchsorted(spaces, offsets)
+
+
+def _cut(text: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The pieces of ``text`` from each begin to its end as strings."""
+    length = end - begin
+    to = np.append(0, length.cumsum())
+    shift, cut = begin - to[:-1], np.empty(to[-1], np.uint8)
+    parts = np.append(np.searchsorted(to, np.arange(0, to[-1], 1 << 18)), len(begin))  # the places take eight times the text
+    for a, b in zip(parts[:-1], parts[1:]):
+        cut[to[a]:to[b]] = text[np.arange(to[a], to[b]) + np.repeat(shift[a:b], length[a:b])]
+    return pa.StringArray.from_buffers(len(begin), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(cut))
 
 
 def ngram_counts(sentences: DataFrame, tokens_col: str, group_cols: list[str] | None = None,
@@ -78,67 +109,107 @@ def ngram_counts(sentences: DataFrame, tokens_col: str, group_cols: list[str] |
     spaces or control characters, as those of ``word_tokens``.
     """
     keys = group_cols or []
-    windows = sentences.select(*keys, F.explode(ngram_windows(F.col(tokens_col), max_n)).alias("ngram")) \
-        .repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, F.substring_index("ngram", " ", 2))
+    windows = _dealt_windows(sentences, tokens_col, keys, max_n)
     single = windows.groupBy(*keys, F.lit(1).alias("n"), F.substring_index("ngram", " ", 1).alias("ngram")) \
         .agg(F.count(F.lit(1)).alias("cnt"))
-    if max_n == 1:
-        return single
+    return single if max_n == 1 else single.unionByName(_counted(windows, keys, range(2, max_n + 1)))
+
+
+def top_ngrams(sentences: DataFrame, tokens_col: str, group_cols: list[str] | None = None, max_n: int = 5,
+               k: int = 5) -> DataFrame:
+    """The ``k`` most frequent n-grams of each group and n with their rank, ties by n-gram code points.
+
+    Counted as in ``ngram_counts``. All windows that begin with one n-gram of two or more tokens are in one task,
+    so its count there is final and a task passes on only those that can still be among the first ``k``.
+    """
+    keys = [*(group_cols or []), "n"]
+    counts = _counted(_dealt_windows(sentences, tokens_col, keys[:-1], max_n), keys[:-1], range(1, max_n + 1), k) \
+        .groupBy(*keys, "ngram").agg(F.sum("cnt").alias("cnt"))
+    return top_k_per_group(counts, keys, [F.col("cnt").desc(), F.col("ngram").asc()], k)
+
+
+def _dealt_windows(sentences: DataFrame, tokens_col: str, keys: list[str], max_n: int) -> DataFrame:
+    return sentences.select(*keys, F.explode(ngram_windows(F.col(tokens_col), max_n)).alias("ngram")) \
+        .repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, F.substring_index("ngram", " ", 2))
+
+
+def _counted(windows: DataFrame, keys: list[str], sizes: range, most: int | None = None) -> DataFrame:
     schema = StructType([*(windows.schema[k] for k in keys), StructField("n", IntegerType(), False),
                          StructField("ngram", StringType(), False), StructField("cnt", LongType(), False)])
-    return single.unionByName(windows.sortWithinPartitions(*keys, "ngram").mapInArrow(_prefix_counter(keys, max_n), schema))
+    return windows.sortWithinPartitions(*keys, "ngram").mapInArrow(_prefix_counter(keys, sizes, most), schema)
 
 
-def _prefix_counter(keys: list[str], max_n: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts the first 2..max_n tokens of sorted windows."""
+def _prefix_counter(keys: list[str], sizes: range,
+                    most: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts the first n tokens of sorted windows for each n of ``sizes``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[int, pa.Table] = {}  # the last n-gram of each n may go on in the next batch
         for batch in filter(len, batches):
-            for n, found in _prefixes(batch, max_n):
-                counted = _runs(pa.concat_tables([last[n], found]) if n in last else found, keys)
-                last[n] = counted.slice(len(counted) - 1)
-                yield from counted.slice(0, len(counted) - 1).to_batches()
-        for counted in last.values():
-            yield from counted.to_batches()
+            for n, found in _prefixes(batch, keys, sizes, most):
+                if n in last:
+                    found = pa.concat_tables([_added(pa.concat_tables([last[n], found.slice(0, 1)]), keys), found.slice(1)])
+                last[n] = found.slice(len(found) - 1)
+                yield from found.slice(0, len(found) - 1).to_batches()
+        for found in last.values():
+            yield from found.to_batches()
     return run
 
 
-def _prefixes(batch: pa.RecordBatch, max_n: int) -> Iterator[tuple[int, pa.Table]]:
-    """For each n from 2 the windows of at least n tokens, cut after n, each with count 1."""
-    windows = batch.column("ngram").cast(pa.string())
-    offsets = np.frombuffer(windows.buffers()[1], np.int32)[windows.offset:][:len(windows) + 1].astype(np.int64)
-    text = np.frombuffer(windows.buffers()[2] or b"", np.uint8)
-    spaces = np.flatnonzero(text == ord(" "))
-    first = np.searchsorted(spaces, offsets)
+def _prefixes(batch: pa.RecordBatch, keys: list[str], sizes: range, most: int | None) -> Iterator[tuple[int, pa.Table]]:
+    """For each n the different first n tokens of sorted windows, with their counts. With ``most`` and from two tokens,
+    only the most frequent of each key, besides the first and the last, whose counts may be incomplete."""
+    text, offsets, spaces, first = _spaced(batch.column("ngram"))
     size = np.diff(first) + 1
-    spaces = np.append(spaces, np.zeros(max_n, np.int64))
-    for n in range(2, max_n + 1):
-        rows = np.flatnonzero(size >= n)
-        if not len(rows):
+    begin, done = offsets[:-1], offsets[:-1]
+    new_key = _new_keys(batch, keys)
+    same = ~new_key  # as the row before: the keys and the tokens up to ``done``
+    for n in sizes:
+        full = size >= n
+        if not full.any():
             return
-        end = np.where(size[rows] == n, offsets[rows + 1], spaces[first[rows] + n - 1])
-        length = end - offsets[rows]
-        to = np.append(0, length.cumsum())
-        cut = text[np.arange(to[-1]) + np.repeat(offsets[rows] - to[:-1], length)]
-        ngram = pa.StringArray.from_buffers(len(rows), pa.py_buffer(to.astype(np.int32)), pa.py_buffer(cut))
-        kept = batch.drop_columns(["ngram"]).take(pa.array(rows)) if batch.num_columns > 1 else None
-        columns = dict(zip(kept.schema.names, kept.columns)) if kept else {}
-        yield n, pa.table(columns | {"n": pa.array(np.full(len(rows), n, np.int32)), "ngram": ngram,
-                                     "cnt": pa.array(np.ones(len(rows), np.int64))})
-
-
-def _runs(rows: pa.Table, keys: list[str]) -> pa.Table:
-    """Neighbouring rows with equal keys and n-gram as one row with their counts added."""
-    new = np.ones(len(rows), bool)
-    new[1:] = False
-    for name in [*keys, "ngram"]:
-        column = rows.column(name).combine_chunks()
-        if name in keys:  # null keys are equal
-            column = column.dictionary_encode("encode").indices
-        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
-    begin = np.flatnonzero(new)
-    counts = np.add.reduceat(rows.column("cnt").to_numpy(), begin)
-    return rows.take(pa.array(begin)).set_column(rows.schema.get_field_index("cnt"), "cnt", pa.array(counts))
+        end = np.where(size == n, offsets[1:], spaces.take(first[:-1] + n - 1, mode="clip"))
+        rows = np.flatnonzero(same & full)
+        rows = rows[full[rows - 1]]
+        rows = rows[(end - done)[rows] == (end - done)[rows - 1]]
+        equal = pc.equal(_cut(text, done[rows], end[rows]), _cut(text, done[rows - 1], end[rows - 1]))
+        same = np.zeros(len(full), bool)
+        same[rows[equal.to_numpy(zero_copy_only=False)]] = True
+        starts = np.flatnonzero(full & ~same)
+        counts = np.diff(np.append(full.cumsum()[starts] - 1, full.sum()))
+        if most is not None and n > 1:
+            kept = _most_frequent(new_key.cumsum()[starts], counts, most)
+            kept[[0, -1]] = True
+            starts, counts = starts[kept], counts[kept]
+        columns = {k: batch.column(k).take(pa.array(starts)) for k in keys}
+        yield n, pa.table(columns | {"n": pa.array(np.full(len(starts), n, np.int32)),
+                                     "ngram": _cut(text, begin[starts], end[starts]), "cnt": pa.array(counts)})
+        done = np.where(full, end, done)
+
+
+def _new_keys(rows: pa.RecordBatch | pa.Table, keys: list[str]) -> np.ndarray:
+    """Marks the first row and those that differ from the row before in a key; null keys are equal."""
+    new = np.arange(len(rows)) == 0
+    for key in keys:
+        column = rows.column(key)
+        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+        code = column.dictionary_encode("encode").indices.to_numpy()
+        new[1:] |= code[1:] != code[:-1]
+    return new
+
+
+def _most_frequent(group: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Marks the ``most`` highest counts of each group, of equal counts the first; groups ascend."""
+    order = np.lexsort((-counts, group))
+    kept = np.zeros(len(group), bool)
+    kept[order[np.arange(len(group)) - np.searchsorted(group, group) < most]] = True
+    return kept
+
+
+def _added(pair: pa.Table, keys: list[str]) -> pa.Table:
+    """Two rows as one with their counts added, if they have the same keys and n-gram."""
+    if _new_keys(pair, [*keys, "ngram"])[1]:
+        return pair
+    return pair.slice(0, 1).set_column(pair.schema.get_field_index("cnt"), "cnt", pa.array([pc.sum(pair.column("cnt")).as_py()]))
 
 
 def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.text import (
-    ngram_counts, normalize_sentences, split_records, split_sentences, top_k_per_group, word_tokens,
+    ngram_counts, normalize_sentences, split_records, split_sentences, top_ngrams, word_tokens,
 )
 from quarry.sources.tables import read_table
 
@@ -54,15 +54,13 @@ def book_ngram_counts(spark: SparkSession, data_dir: str, max_n: int = 5) -> Dat
 
 def book_top_ngrams(spark: SparkSession, data_dir: str, k: int = 5, max_n: int = 5) -> DataFrame:
     """The k most frequent n-grams for each n, ties by n-gram code points: (n, rnk, ngram, cnt)."""
-    counts = book_ngram_counts(spark, data_dir, max_n)
-    top = top_k_per_group(counts, ["n"], [F.col("cnt").desc(), F.col("ngram").asc()], k)
+    top = top_ngrams(_sentence_tokens(spark, data_dir), "tokens", [], max_n, k)
     return top.select("n", "rnk", "ngram", "cnt")
 
 
 def book_top_ngrams_per_book(spark: SparkSession, data_dir: str, k: int = 5, max_n: int = 5) -> DataFrame:
     """The k most frequent n-grams for each book and n: (book_id, n, rnk, ngram, cnt)."""
-    counts = ngram_counts(_sentence_tokens(spark, data_dir), "tokens", ["book_id"], max_n)
-    top = top_k_per_group(counts, ["book_id", "n"], [F.col("cnt").desc(), F.col("ngram").asc()], k)
+    top = top_ngrams(_sentence_tokens(spark, data_dir), "tokens", ["book_id"], max_n, k)
     return top.select("book_id", "n", "rnk", "ngram", "cnt")
 
 

@@ -1,8 +1,11 @@
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quarry.operators.text import ngram_counts, ngram_windows, split_records, split_sentences, word_tokens
+from quarry.operators.text import (
+    _prefix_counter, ngram_counts, ngram_windows, split_records, split_sentences, top_ngrams, word_tokens,
+)
 from quarry.plans import books
 from tests.conftest import assert_same_rows, duck
 
@@ -45,8 +48,12 @@ def test_ngram_counts_over_many_batches(spark):
     try:
         got = ngram_counts(df, "t", ["g"]).collect()
         total = ngram_counts(df, "t").collect()
+        top = top_ngrams(df, "t", ["g"], k=3).collect()
     finally:
         spark.conf.set(size, before)
+    ranked = {(g, n): sorted((-cnt, ngram) for (h, m, ngram), cnt in want.items() if (h, m) == (g, n))[:3] for g, n, _ in want}
+    assert {(r.g, r.n, r.rnk): (-r.cnt, r.ngram) for r in top} == {(*k, i): x for k, v in ranked.items() for i, x in enumerate(v, 1)}
+    assert len(top) == sum(map(len, ranked.values()))
     assert len(got) == len(want) and {(r.g, r.n, r.ngram): r.cnt for r in got} == want
     overall = Counter()
     for (_, n, ngram), cnt in want.items():
@@ -54,6 +61,15 @@ def test_ngram_counts_over_many_batches(spark):
     assert len(total) == len(overall) and {(r.n, r.ngram): r.cnt for r in total} == overall
 
 
+def test_a_task_passes_on_only_ngrams_that_can_be_in_the_top():
+    windows = sorted(f"w{i % 400} x y" for i in range(900))
+    batches = [pa.RecordBatch.from_pydict({"g": [1] * 300, "ngram": windows[i:i + 300]}) for i in (0, 300, 600)]
+    found = pa.Table.from_batches(_prefix_counter(["g"], range(1, 4), 2)(iter(batches))).to_pylist()
+    assert sum(r["cnt"] for r in found if r["n"] == 1) == 900
+    pairs = sorted((-r["cnt"], r["ngram"]) for r in found if r["n"] == 2)
+    assert len(pairs) <= 3 * 4 and pairs[:2] == [(-3, "w0 x"), (-3, "w1 x")]
+
+
 def test_top_ngrams_per_book(spark, tmp_path):
     # Made-up books: each word follows from the place, so some n-grams repeat and many counts tie.
     bodies = {b: ". ".join(" ".join(f"W{i * i * (b + j) % 7}" for i in range(j % 8)) for j in range(60)) for b in (1, 2)}
