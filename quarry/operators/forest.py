@@ -150,7 +150,7 @@ def _binary(matrix: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(matrix))])
 
 
-def _binned(values: pa.Array, thresholds: list[np.ndarray]) -> np.ndarray:
+def binned(values: pa.Array, thresholds: list[np.ndarray]) -> np.ndarray:
     x = values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), len(thresholds))
     return np.stack([np.searchsorted(t, x[:, j]) for j, t in enumerate(thresholds)], 1).astype(np.uint8)
 
@@ -170,6 +170,32 @@ def thresholds_of(values: np.ndarray) -> np.ndarray:
     return np.array(found)
 
 
+def binned_rows(data: DataFrame, seed: int) -> tuple[DataFrame, list[np.ndarray], int]:
+    """The label and the features' bins of every row, with the thresholds between bins and the number of rows."""
+    shared_dir(data.sparkSession)
+    values = data.select(F.col("label").cast("int").alias("label"), vector_to_array("features").alias("x"))
+    n = values.count()
+    part = values if n <= CANDIDATE_ROWS else values.sample(CANDIDATE_ROWS / n, seed)
+    seen = np.array([r.x for r in part.select("x").collect()])
+    thresholds = [thresholds_of(column) for column in seen.T]
+
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([b.column("label"), _binary(binned(b.column("x"), thresholds))], ["label", "bins"])
+
+    return values.mapInArrow(to_bins, "label int, bins binary"), thresholds, n
+
+
+def in_bag(draw: np.ndarray, tree: int, share: float) -> np.ndarray:
+    """Whether a tree uses each row: a mixed hash of the row's draw and the tree lies below the share."""
+    if share >= 1:
+        return np.ones(len(draw), bool)
+    h = draw.astype(np.uint64) + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
+    return (h ^ (h >> np.uint64(31))) < np.uint64(int(share * (1 << 64)))
+
+
 @dataclass
 class Trees:
     """Settings of a forest: ``share`` of the rows for each tree, drawn without replacement, ``mtry`` features tried a
@@ -186,19 +212,8 @@ class Trees:
 
     def fit(self, data: DataFrame) -> Forest:
         """Fit to ``label`` (0 or 1) and the vector ``features``."""
-        shared_dir(data.sparkSession)
-        values = data.select(F.col("label").cast("int").alias("label"), vector_to_array("features").alias("x"))
-        n = values.count()
-        part = values if n <= CANDIDATE_ROWS else values.sample(CANDIDATE_ROWS / n, self.seed)
-        seen = np.array([r.x for r in part.select("x").collect()])
-        thresholds = [thresholds_of(column) for column in seen.T]
+        rows, thresholds, n = binned_rows(data, self.seed)
         width = len(thresholds)
-
-        def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
-                yield pa.RecordBatch.from_arrays([b.column("label"), _binary(_binned(b.column("x"), thresholds))], ["label", "bins"])
-
-        rows = values.mapInArrow(to_bins, "label int, bins binary")
         if self.share >= 1:  # equal rows go the same way in every tree
             rows = rows.groupBy("label", "bins").agg(F.count("*").alias("weight"))
         else:
@@ -208,13 +223,7 @@ class Trees:
         return self._with_branches(rows, width, thresholds, tops, grown)
 
     def _bag(self, draw: np.ndarray, tree: int) -> np.ndarray:
-        """Rows of a tree: a mixed hash of each row's draw and the tree lies below the share."""
-        if self.share >= 1:
-            return np.arange(len(draw))
-        h = draw.astype(np.uint64) + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-            h = (h ^ (h >> np.uint64(shift))) * np.uint64(factor)
-        return np.flatnonzero((h ^ (h >> np.uint64(31))) < np.uint64(int(self.share * (1 << 64))))
+        return np.flatnonzero(in_bag(draw, tree, self.share))
 
     def _large_nodes(self, rows: DataFrame, width: int, n: int) -> tuple[list[Nodes], list[np.ndarray]]:
         """The top of every tree, split over all rows while nodes are large, and the depth of its nodes."""
@@ -365,7 +374,7 @@ class Forest:
         @F.arrow_udf("double")
         def score(values: pa.Array) -> pa.Array:
             nodes, share, roots, thresholds = model.value
-            bins = _binned(values, thresholds)
+            bins = binned(values, thresholds)
             return pa.array(sum(share[nodes.leaves(bins, root)] for root in roots) / len(roots))
 
         return data.withColumn("_p", score(vector_to_array("features"))) \

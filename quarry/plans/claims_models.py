@@ -1,4 +1,4 @@
-"""Models of the claims target: logistic regression and boosted trees on MLlib, and a random forest.
+"""Models of the claims target: logistic regression on MLlib, boosted trees and a random forest.
 
 Feature preparation keeps the row key throughout: string columns get the shared 1-based ordinal
 codes (train levels first), every missing value is then filled with -1, and the count of missing
@@ -11,12 +11,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.boosting import Boosted, Boosting
 from quarry.operators.classify import (
     assemble, balanced_folds, class1_probability, permuted_copies, with_cyclic_partner,
 )
@@ -79,24 +80,19 @@ def _submitted(pred: DataFrame, name: str, out_path: str | None) -> DataFrame:
     return read_csv(spark, out_path, f"{cl.KEY} long, PredictedProb double")
 
 
-def boosted_model(train: DataFrame, rounds: int = 1200, seed: int = 1) -> GBTClassificationModel:
+def boosted_model(train: DataFrame, rounds: int = 1200, seed: int = 1) -> Boosted:
     """Gradient-boosted trees with logistic loss: rate 0.01, depth up to 10, 80% of rows and features a tree.
 
     The first tree enters at full weight, so it must not be overconfident: every leaf of a tree holds
-    at least a tenth of the rows. Lineage is cut every ten rounds in the session's shared folder.
+    at least a tenth of the rows.
     """
-    shared_dir(train.sparkSession)
-    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=rounds, stepSize=0.01, maxDepth=10,
-                         subsamplingRate=0.8, featureSubsetStrategy="0.8", minWeightFractionPerNode=0.1,
-                         checkpointInterval=10, maxMemoryInMB=512, seed=seed).fit(train)
+    return Boosting(rounds, rate=0.01, max_depth=10, share=0.8, leaf_share=0.1, seed=seed).fit(train)
 
 
-def _boosting_rows(spark: SparkSession, data_dir: str, rows_per_partition: int = 100_000) -> DataFrame:
-    """Prepared features, kept once: every round runs several short jobs over all partitions, so there
-    are no more of them than the rows need."""
+def _boosting_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared features, kept once for all passes."""
     shared_dir(spark)
-    data = claims_prepare_features(spark, data_dir).checkpoint()
-    return data.coalesce(max(1, -(-data.count() // rows_per_partition)))
+    return claims_prepare_features(spark, data_dir).checkpoint()
 
 
 def claims_boosted_submission(spark: SparkSession, data_dir: str, rounds: int = 1200, seeds: tuple[int, ...] = (1, 2),
@@ -116,9 +112,8 @@ def claims_learning_curve(spark: SparkSession, data_dir: str, rounds: int = 1200
     """Holdout log loss of one boosted model after each number of trees (a fifth of train held out)."""
     train = _boosting_rows(spark, data_dir).filter(F.col("split") == "train")
     model = boosted_model(train.filter(~holdout_flag()), rounds, seed)
-    # The model evaluates all its stages in one pass; its loss counts both signs of the label, hence the half.
-    losses = model.evaluateEachIteration(train.filter(holdout_flag()))
-    return spark.createDataFrame([(i, loss / 2) for i, loss in enumerate(losses, 1)], "rounds int, holdout_loss double")
+    losses = model.losses(train.filter(holdout_flag()))
+    return spark.createDataFrame(list(enumerate(losses, 1)), "rounds int, holdout_loss double")
 
 
 def _forest(seed: int = 1, trees: int = 100, mtry: int = 10) -> Trees:
