unmapped_user_groups: add up tokens per user before the shuffle

Symptom: The query shuffled 342 MB to predict groups from 52 MB of posts and user groups.
Evidence: 121 MB of it were rows per user, group and token count, dealt by those three columns and then again by user and group. The token counts of mapped users were also dealt by token twice.
Fix: Each task adds up a user's log weights per group as exact decimals and sends only the sums. The same join counts the known words, so their own join is gone. Groups and post counts are unchanged; on these posts 2 of 8,364 margins differ by 1e-9, in the last rounded digit.
Effect: at 1 GB of input CPU 1102 -> 979 s, shuffle 3.20 -> 1.61 GB, spill 0.01 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 22 -> 32 s, peak JVM execution memory of a task 797 -> 453 MB; at 6 GB of input CPU 5786 -> 3478 s, shuffle 24.34 -> 13.45 GB, spill 4.07 -> 0.00 GB, read 3.10 -> 3.10 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 1292 -> 889 MB; with hot keys, at 1 GB of input CPU 1161 -> 834 s, shuffle 3.20 -> 1.61 GB, spill 0.01 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 797 -> 453 MB.

@@ -172,15 +172,17 @@ def unmapped_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     model = per_group.agg(F.sort_array(F.collect_list(F.struct("group_id", "p", "t"))).alias("groups"), F.sum("p").alias("posts")) \
         .filter("posts > 0").crossJoin(vocabulary.agg(F.count_distinct("token").alias("v")))
     held = unmapped.filter(F.col("token").isNotNull()).select("user_id", "token", F.col("c").alias("k"))
-    known = held.join(vocabulary.select("token").distinct(), "token", "left_semi").groupBy("user_id").agg(F.sum("k").alias("words"))
-    # Equal counts are added up as whole numbers first and the rest in order, so that equal scores tie exactly.
-    matches = held.join(vocabulary, "token").groupBy("user_id", "group_id", "c").agg(F.sum("k").alias("k"))
-    gains = matches.groupBy("user_id", "group_id").agg(F.sort_array(F.collect_list(F.struct("c", "k"))).alias("m")).select(
-        "user_id", "group_id", F.aggregate("m", F.lit(0.0), lambda s, m: s + m["k"] * F.log1p(m["c"])).alias("gain"))
-    gains = gains.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("group_id", "gain"))).alias("gains"))
+    # Decimals add up exactly in any order, so that equal scores tie and tasks can add up a user's tokens before the shuffle.
+    # Only a token's first group counts the words: a token that several groups share counts once.
+    weights = vocabulary.select("token", "group_id", F.log1p("c").cast("decimal(17,15)").alias("weight"),
+                                (F.col("group_id") == F.min("group_id").over(Window.partitionBy("token"))).alias("first"))
+    gains = held.join(weights, "token").groupBy("user_id", "group_id").agg(
+        F.sum(F.col("k") * F.col("weight")).cast("double").alias("gain"), F.sum(F.when(F.col("first"), F.col("k"))).alias("words"))
+    gains = gains.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("group_id", "gain"))).alias("gains"),
+                                         F.sum("words").alias("words"))
     users = unmapped.filter(F.col("token").isNull()).select("user_id", F.col("c").alias("n_posts"))
     zero = F.lit(0.0)
-    scored = users.join(known, "user_id", "left").join(gains, "user_id", "left").crossJoin(F.broadcast(model)).select(
+    scored = users.join(gains, "user_id", "left").crossJoin(F.broadcast(model)).select(
         "user_id", "n_posts", F.array_sort(F.transform("groups", lambda g: F.struct(
             # Ascending: the highest score comes first, then the lowest group.
             (-F.round(F.log(g["p"] / F.col("posts")) + F.coalesce(F.element_at("gains", g["group_id"]), zero)

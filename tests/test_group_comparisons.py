@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
@@ -127,6 +128,30 @@ def test_equal_scores_go_to_the_lowest_group(spark, tmp_path):
     assert [tuple(r) for r in posts.unmapped_user_groups(spark, str(tmp_path / "c")).collect()] == [("u", 1, 5, None)]
 
 
+def test_groups_of_users_with_odd_map_rows(spark, tmp_path):
+    # Made-up posts: one user is mapped twice, one to two groups, one to no group; repeated posts count once.
+    rows = [("a", "red sky red", "2026-03-01"), ("b", "sky blue", "2026-03-01"), ("n", "red", "2026-03-01"), ("u", "sky new", "2026-03-02"),
+            ("u", "Sky blue", "2026-03-01"), ("e", "", "2026-03-01")]
+    made_up_posts(spark, tmp_path, rows, [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("n", None)])
+    lines = spark.read.parquet(f"{tmp_path}/post_lines.parquet")
+    lines.withColumn("line_id", F.col("line_id") + 100).write.mode("append").parquet(f"{tmp_path}/post_lines.parquet")
+    found = posts.unmapped_user_groups(spark, str(tmp_path))
+    groups = {1: (2, Counter(red=1, sky=2, blue=1)), 2: (1, Counter(sky=1, blue=1))}
+    for user, n, words in (("n", 1, ["red"]), ("u", 2, ["sky", "sky", "blue"]), ("e", 1, [])):
+        score = {g: math.log(p / 3) + sum(math.log((c[t] + 1) / (c.total() + 3)) for t in words) for g, (p, c) in groups.items()}
+        row, = found.filter(F.col("user_id") == user).collect()
+        assert (row.n_posts, row.group_id) == (n, max(score, key=score.get))
+        assert math.isclose(row.margin, abs(score[1] - score[2]), abs_tol=1e-8)
+    assert found.count() == 3
+
+
+def test_tokens_of_unmapped_users_are_added_up_before_the_shuffle(spark, tmp_path):
+    made_up_posts(spark, tmp_path, [("m", "sky", "2026-03-01"), ("u", "sky", "2026-03-01")], [("m", 4)])
+    plan = posts.unmapped_user_groups(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    sent = re.findall(r"Exchange hashpartitioning\(user_id#\d+, group_id#[^\n]*\n[^\n]*", plan)
+    assert len(sent) == 1 and "partial_sum" in sent[0]
+
+
 def test_trending_tokens_against_plain_version(spark, sf001):
     words = post_words(spark, sf001)
     totals, held, overall = Counter(), defaultdict(Counter), Counter()
