@@ -103,16 +103,19 @@ def ngram_counts(sentences: DataFrame, tokens_col: str, group_cols: list[str] |
                  max_n: int = 5) -> DataFrame:
     """Occurrences of every n-gram (n = 1..max_n) within sentences, grouped by ``group_cols``.
 
-    Every n-gram begins a window, so only the windows are shuffled, dealt by their first two tokens. Sorted
+    Single tokens repeat so often that each task counts its own before they are shuffled. Every longer n-gram
+    begins a window, so only windows of two or more tokens are shuffled, dealt by their first two tokens. Sorted
     windows hold equal n-grams one after another: each task counts them in one pass and keeps no table of them.
-    Single tokens may begin windows of many tasks, so their counts are added up once more. Tokens hold no
-    spaces or control characters, as those of ``word_tokens``.
+    Tokens hold no spaces or control characters, as those of ``word_tokens``.
     """
     keys = group_cols or []
-    windows = _dealt_windows(sentences, tokens_col, keys, max_n)
-    single = windows.groupBy(*keys, F.lit(1).alias("n"), F.substring_index("ngram", " ", 1).alias("ngram")) \
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    return single if max_n == 1 else single.unionByName(_counted(windows, keys, range(2, max_n + 1)))
+    # A plain explode would first filter by the size of the array, and so extract the tokens twice.
+    single = sentences.select(*keys, F.lit(1).alias("n"), F.explode_outer(tokens_col).alias("ngram")).filter("ngram is not null") \
+        .groupBy(*keys, "n", "ngram").agg(F.count(F.lit(1)).alias("cnt"))
+    if max_n == 1:
+        return single
+    windows = _dealt_windows(sentences, tokens_col, keys, max_n).filter(F.contains("ngram", F.lit(" ")))
+    return single.unionByName(_counted(windows, keys, range(2, max_n + 1)))
 
 
 def top_ngrams(sentences: DataFrame, tokens_col: str, group_cols: list[str] | None = None, max_n: int = 5,

@@ -42,9 +42,8 @@ def book_normalized_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sentence_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    sents = book_sentences(spark, data_dir)
-    return sents.select("book_id", word_tokens(F.col("sentence")).alias("tokens")) \
-        .filter(F.size("tokens") > 0)
+    # Sentences without tokens stay: they have no n-grams, and a filter would extract every sentence's tokens twice.
+    return book_sentences(spark, data_dir).select("book_id", word_tokens(F.col("sentence")).alias("tokens"))
 
 
 def book_ngram_counts(spark: SparkSession, data_dir: str, max_n: int = 5) -> DataFrame:

@@ -36,6 +36,16 @@ def test_one_window_per_token_is_shuffled(spark):
     assert [r[0] for r in df.select(ngram_windows(F.col("t"), 2)).collect()] == [["a b", "b c", "c"], []]
 
 
+def test_single_tokens_are_counted_before_the_shuffle(spark):
+    # Only the longer n-grams need the windows, so the plan reads them once. Null keys and empty sentences keep their meaning.
+    df = spark.createDataFrame([(1, ["a", "b", "a"]), (None, ["a"]), (2, []), (2, None), (1, ["c"])], "book int, t array<string>")
+    found = ngram_counts(df, "t", ["book"], 2)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        (1, 1, "a", 2), (1, 1, "b", 1), (1, 1, "c", 1), (None, 1, "a", 1), (1, 2, "a b", 1), (1, 2, "b a", 1)]))
+
+
 def test_ngram_counts_over_many_batches(spark):
     # Made-up sentences whose words begin alike; batches are so short that equal n-grams lie in several.
     words = ["a", "ab", "a_b", "é", "ab1"]
