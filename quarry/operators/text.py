book_top_ngrams_per_book: keep a book's equal first tokens in one task

Symptom: Finding the top n-grams of each book shuffled 365 MB for 28 MB of compressed books, and more with more partitions.
Evidence: 47 MB of it were partial counts of single tokens. Windows were dealt by book and first two tokens, so a token's count was spread over many tasks and none could be ruled out early.
Fix: Windows are dealt by book and first token. Counts of all lengths are then whole in one task, which passes on only n-grams that can be in the top. Without groups they are still dealt by two tokens, because a frequent word would fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 902 -> 688 s, shuffle 4.74 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 4129 -> 3313 s, shuffle 29.76 -> 22.70 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.67 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 912 -> 727 s, shuffle 4.74 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -114,7 +114,7 @@ def ngram_counts(sentences: DataFrame, tokens_col: str, group_cols: list[str] |
         .groupBy(*keys, "n", "ngram").agg(F.count(F.lit(1)).alias("cnt"))
     if max_n == 1:
         return single
-    windows = _dealt_windows(sentences, tokens_col, keys, max_n).filter(F.contains("ngram", F.lit(" ")))
+    windows = _dealt_windows(sentences, tokens_col, keys, max_n, 2).filter(F.contains("ngram", F.lit(" ")))
     return single.unionByName(_counted(windows, keys, range(2, max_n + 1)))
 
 
@@ -122,33 +122,36 @@ def top_ngrams(sentences: DataFrame, tokens_col: str, group_cols: list[str] | No
                k: int = 5) -> DataFrame:
     """The ``k`` most frequent n-grams of each group and n with their rank, ties by n-gram code points.
 
-    Counted as in ``ngram_counts``. All windows that begin with one n-gram of two or more tokens are in one task,
-    so its count there is final and a task passes on only those that can still be among the first ``k``.
+    All windows that begin with the same tokens of a group are in one task. So counts there are final, and a task
+    passes on only n-grams that can still be among the first ``k``. Within groups, windows are dealt by their first
+    token. Without groups a frequent token would fill one task, so they are dealt by their first two tokens, and
+    the counts of single tokens are added up once more.
     """
-    keys = [*(group_cols or []), "n"]
-    counts = _counted(_dealt_windows(sentences, tokens_col, keys[:-1], max_n), keys[:-1], range(1, max_n + 1), k) \
+    keys, lead = [*(group_cols or []), "n"], 1 if group_cols else 2
+    counts = _counted(_dealt_windows(sentences, tokens_col, keys[:-1], max_n, lead), keys[:-1], range(1, max_n + 1), k, lead) \
         .groupBy(*keys, "ngram").agg(F.sum("cnt").alias("cnt"))
     return top_k_per_group(counts, keys, [F.col("cnt").desc(), F.col("ngram").asc()], k)
 
 
-def _dealt_windows(sentences: DataFrame, tokens_col: str, keys: list[str], max_n: int) -> DataFrame:
+def _dealt_windows(sentences: DataFrame, tokens_col: str, keys: list[str], max_n: int, lead: int) -> DataFrame:
+    """One row per window; those of a group that begin with the same ``lead`` tokens are in one partition."""
     return sentences.select(*keys, F.explode(ngram_windows(F.col(tokens_col), max_n)).alias("ngram")) \
-        .repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, F.substring_index("ngram", " ", 2))
+        .repartition(int(sentences.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, F.substring_index("ngram", " ", lead))
 
 
-def _counted(windows: DataFrame, keys: list[str], sizes: range, most: int | None = None) -> DataFrame:
+def _counted(windows: DataFrame, keys: list[str], sizes: range, most: int | None = None, lead: int = 2) -> DataFrame:
     schema = StructType([*(windows.schema[k] for k in keys), StructField("n", IntegerType(), False),
                          StructField("ngram", StringType(), False), StructField("cnt", LongType(), False)])
-    return windows.sortWithinPartitions(*keys, "ngram").mapInArrow(_prefix_counter(keys, sizes, most), schema)
+    return windows.sortWithinPartitions(*keys, "ngram").mapInArrow(_prefix_counter(keys, sizes, most, lead), schema)
 
 
-def _prefix_counter(keys: list[str], sizes: range,
-                    most: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _prefix_counter(keys: list[str], sizes: range, most: int | None,
+                    lead: int = 2) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts the first n tokens of sorted windows for each n of ``sizes``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: dict[int, pa.Table] = {}  # the last n-gram of each n may go on in the next batch
         for batch in filter(len, batches):
-            for n, found in _prefixes(batch, keys, sizes, most):
+            for n, found in _prefixes(batch, keys, sizes, most, lead):
                 if n in last:
                     found = pa.concat_tables([_added(pa.concat_tables([last[n], found.slice(0, 1)]), keys), found.slice(1)])
                 last[n] = found.slice(len(found) - 1)
@@ -158,8 +161,9 @@ def _prefix_counter(keys: list[str], sizes: range,
     return run
 
 
-def _prefixes(batch: pa.RecordBatch, keys: list[str], sizes: range, most: int | None) -> Iterator[tuple[int, pa.Table]]:
-    """For each n the different first n tokens of sorted windows, with their counts. With ``most`` and from two tokens,
+def _prefixes(batch: pa.RecordBatch, keys: list[str], sizes: range, most: int | None,
+              lead: int) -> Iterator[tuple[int, pa.Table]]:
+    """For each n the different first n tokens of sorted windows, with their counts. With ``most`` and from ``lead`` tokens,
     only the most frequent of each key, besides the first and the last, whose counts may be incomplete."""
     text, offsets, spaces, first = _spaced(batch.column("ngram"))
     size = np.diff(first) + 1
@@ -179,7 +183,7 @@ def _prefixes(batch: pa.RecordBatch, keys: list[str], sizes: range, most: int |
         same[rows[equal.to_numpy(zero_copy_only=False)]] = True
         starts = np.flatnonzero(full & ~same)
         counts = np.diff(np.append(full.cumsum()[starts] - 1, full.sum()))
-        if most is not None and n > 1:
+        if most is not None and n >= lead:
             kept = _most_frequent(new_key.cumsum()[starts], counts, most)
             kept[[0, -1]] = True
             starts, counts = starts[kept], counts[kept]

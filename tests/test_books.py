@@ -80,6 +80,24 @@ def test_a_task_passes_on_only_ngrams_that_can_be_in_the_top():
     assert len(pairs) <= 3 * 4 and pairs[:2] == [(-3, "w0 x"), (-3, "w1 x")]
 
 
+def test_a_task_passes_on_only_single_tokens_of_a_group_that_can_be_in_the_top(spark):
+    windows = pa.RecordBatch.from_pydict({"g": [1] * 900, "ngram": sorted(f"w{i % 400} x" for i in range(900))})
+    found = pa.Table.from_batches(_prefix_counter(["g"], range(1, 3), 2, lead=1)(iter([windows]))).to_pylist()
+    single = sorted((-r["cnt"], r["ngram"]) for r in found if r["n"] == 1)
+    assert len(single) <= 4 and single[:2] == [(-3, "w0"), (-3, "w1")]
+    df = spark.createDataFrame([(1, ["a", "b"])], "g int, t array<string>")
+    dealt = {bool(g): top_ngrams(df, "t", g)._jdf.queryExecution().executedPlan().toString() for g in (["g"], [])}
+    assert "substring_index(ngram#" in dealt[True] and ",  , 1), " in dealt[True] and ",  , 2), " in dealt[False]
+
+
+def test_top_ngrams_of_books_with_odd_rows(spark, tmp_path):
+    # Made-up books: two rows share an id, one id is missing, and two books have no words.
+    rows = [(1, "A b. a"), (1, "a B"), (None, "c c"), (2, None), (3, ". ,")]
+    spark.createDataFrame(rows, "book_id long, body string").write.parquet(str(tmp_path / "books.parquet"))
+    found = {tuple(r) for r in books.book_top_ngrams_per_book(spark, str(tmp_path)).collect()}
+    assert found == {(1, 1, 1, "a", 3), (1, 1, 2, "b", 2), (1, 2, 1, "a b", 2), (None, 1, 1, "c", 2), (None, 2, 1, "c c", 1)}
+
+
 def test_top_ngrams_per_book(spark, tmp_path):
     # Made-up books: each word follows from the place, so some n-grams repeat and many counts tie.
     bodies = {b: ". ".join(" ".join(f"W{i * i * (b + j) % 7}" for i in range(j % 8)) for j in range(60)) for b in (1, 2)}
